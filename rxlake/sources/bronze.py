@@ -85,3 +85,51 @@ def scan_layout(spark: SparkSession, root: str, pattern: str = RELEASE_PREFIX +
         .option("mergeSchema", "true")
         .parquet(f"{root}/resource_id={pattern}")
     )
+
+
+def glob_to_like(pattern: str) -> str:
+    """SQL LIKE pattern for a directory glob such as ``EPD_*``."""
+    return pattern.replace("\\", "\\\\").replace("%", "\\%").replace("_", "\\_") \
+        .replace("*", "%").replace("?", "_")
+
+
+def register_bronze(spark: SparkSession, root: str, name: str = "bronze",
+                    database: str | None = None, pattern: str = RELEASE_PREFIX + "*") -> str:
+    """Publish the release layout under ``root`` as one SQL table of records.
+
+    Column sets are merged across the matching release directories; a column
+    registered earlier stays registered even when no release carries it any
+    more (it reads NULL). ``<name>_files`` is the partitioned table over all
+    directories with the file columns; ``<name>`` is a view of the record
+    columns of matching releases only. Returns the view's qualified name.
+    """
+    from rxlake.sources.tables import qualified
+
+    scan = (spark.read.option("basePath", root).option("mergeSchema", "true")
+            .parquet(f"{root}/resource_id={pattern}"))
+    view = qualified(name, database)
+    files = qualified(f"{name}_files", database)
+    fields = {f.name: f for f in scan.schema.fields if f.name != "resource_id"}
+    if spark.catalog.tableExists(name, database):
+        for f in spark.table(files).schema.fields:
+            if f.name not in fields and f.name != "resource_id":
+                fields[f.name] = f
+    ordered = ([fields[c] for c in BRONZE_RECORD_COLUMNS if c in fields]
+               + [f for c, f in fields.items() if c not in BRONZE_RECORD_COLUMNS])
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered)
+    spark.sql(f"DROP VIEW IF EXISTS {view}")
+    spark.sql(f"DROP TABLE IF EXISTS {files}")
+    spark.sql(f"CREATE TABLE {files} ({cols}, `resource_id` string) USING parquet "
+              f"PARTITIONED BY (`resource_id`) LOCATION '{root}'")
+    spark.catalog.recoverPartitions(files.replace("`", ""))
+    record = ", ".join(f"`{f.name}`" for f in ordered if f.name not in FILE_COLUMNS)
+    spark.sql(f"CREATE VIEW {view} AS SELECT {record} FROM {files} "
+              f"WHERE resource_id LIKE '{glob_to_like(pattern)}'")
+    return view
+
+
+def registered_columns(spark: SparkSession, name: str) -> DataFrame:
+    """Column names and Spark SQL type names of a registered table or view."""
+    fields = spark.table(name).schema.fields
+    return spark.createDataFrame([(f.name, f.dataType.simpleString()) for f in fields],
+                                 "column_name string, data_type string")
