@@ -13,7 +13,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxlake.operators import cleaning, reports, summaries
+from rxlake.operators import analytics, audits, cleaning, reports, summaries
 from rxlake.plans.refresh import Layout, build_gold, write_silver
 from rxlake.session import new_work_dir
 from rxlake.sources import tables
@@ -174,3 +174,80 @@ def report_csv_export(spark: SparkSession, tables_dir: str, report: str = "top_d
     result = fn(spark.table(names[source]), **params)
     run = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return tables.write_csv_result(result, f"{layout.results}/{report}/{run}")
+
+
+# Bronze and catalogue audits ---------------------------------------------------
+
+def overlapping_file_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.overlapping_file_duplicates(bronze(spark, tables_dir))
+
+
+def stale_bronze_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.stale_bronze_batches(bronze(spark, tables_dir))
+
+
+def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.late_records(bronze(spark, tables_dir))
+
+
+def release_missing_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.release_missing_columns(bronze(spark, tables_dir))
+
+
+def resources_to_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.resources_to_fetch(table(spark, tables_dir, "epd_resources"),
+                                     bronze(spark, tables_dir))
+
+
+# Analyses of silver ------------------------------------------------------------
+
+def _on_silver(fn):
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return fn(silver(spark, tables_dir))
+
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+def _on_gold(name: str, fn):
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return fn(gold(spark, tables_dir, name))
+
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+practice_name_variants = _on_silver(analytics.practice_name_variants)
+drug_description_collisions = _on_silver(analytics.drug_description_collisions)
+practice_region_changes = _on_silver(analytics.practice_region_changes)
+practice_missing_months = _on_silver(analytics.practice_missing_months)
+drug_first_last_seen = _on_silver(analytics.drug_first_last_seen)
+unusual_cost_per_item_lines = _on_silver(analytics.unusual_cost_per_item_lines)
+cost_per_item_outlier_practices = _on_silver(analytics.cost_per_item_outlier_practices)
+nic_discount_by_drug_year = _on_silver(analytics.nic_discount_by_drug_year)
+approx_practices_per_drug = _on_silver(analytics.approx_practices_per_drug)
+approx_cost_per_item_quantiles = _on_silver(analytics.approx_cost_per_item_quantiles)
+bnf_chapter_monthly_cost = _on_silver(analytics.bnf_chapter_monthly_cost)
+practice_drug_concentration = _on_silver(analytics.practice_drug_concentration)
+drug_practice_reach = _on_silver(analytics.drug_practice_reach)
+practice_share_of_region = _on_silver(analytics.practice_share_of_region)
+quarterly_region_rollup = _on_silver(analytics.quarterly_region_rollup)
+top_drugs_per_region_month = _on_silver(analytics.top_drugs_per_region_month)
+drug_cost_rank_within_month = _on_gold("drug_summary", analytics.drug_cost_rank_within_month)
+practice_cost_month_over_month = _on_gold("practice_summary",
+                                          analytics.practice_cost_month_over_month)
+region_cumulative_cost = _on_gold("regional_trend", analytics.region_cumulative_cost)
+region_rolling_cost = _on_gold("regional_trend", analytics.region_rolling_cost)
+drug_cost_per_item_yoy = _on_gold("drug_summary", analytics.drug_cost_per_item_yoy)
+
+
+def drug_cost_pareto(spark: SparkSession, tables_dir: str, year: int = DEFAULT_REPORT_YEAR,
+                     threshold: float = 0.8) -> DataFrame:
+    return analytics.drug_cost_pareto(silver(spark, tables_dir), year, threshold)
+
+
+def top_growing_drugs_year(spark: SparkSession, tables_dir: str,
+                           year: int = DEFAULT_REPORT_YEAR, k: int = 10) -> DataFrame:
+    return analytics.top_growing_drugs_year(gold(spark, tables_dir, "drug_summary"), year, k)
