@@ -13,10 +13,10 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxlake.operators import analytics, audits, cleaning, reports, summaries
+from rxlake.operators import analytics, audits, cleaning, ingest, reports, summaries
 from rxlake.plans.refresh import Layout, build_gold, write_silver
 from rxlake.session import new_work_dir
-from rxlake.sources import tables
+from rxlake.sources import api, tables
 from rxlake.sources.bronze import read_table
 
 # The last complete calendar year of the current releases: the default of
@@ -251,3 +251,37 @@ def drug_cost_pareto(spark: SparkSession, tables_dir: str, year: int = DEFAULT_R
 def top_growing_drugs_year(spark: SparkSession, tables_dir: str,
                            year: int = DEFAULT_REPORT_YEAR, k: int = 10) -> DataFrame:
     return analytics.top_growing_drugs_year(gold(spark, tables_dir, "drug_summary"), year, k)
+
+
+# Record API reply log ----------------------------------------------------------
+
+def replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table(spark, tables_dir, "api_replies")
+
+
+def api_run_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.api_run_coverage(replies(spark, tables_dir))
+
+
+def ingest_resume_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.ingest_resume_plan(replies(spark, tables_dir))
+
+
+def api_field_type_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.api_field_type_drift(replies(spark, tables_dir))
+
+
+def api_request_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.api_request_errors(replies(spark, tables_dir))
+
+
+def api_records_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.api_records_to_silver(api.api_records(replies(spark, tables_dir)))
+
+
+def api_pages_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw record rows of every run; complete runs are also written as bronze."""
+    layout = Layout(new_work_dir(spark, "ingest"))
+    r = replies(spark, tables_dir)
+    ingest.write_complete_runs(r, layout.bronze)
+    return api.api_records(r)
