@@ -81,12 +81,15 @@ def drop_periods(spark: SparkSession, table: str, periods: list[tuple]) -> None:
     partition, which a dynamic overwrite cannot do: it only replaces periods
     that still have rows.
     """
-    cols = [c for c in spark.table(table).columns if c not in PERIOD]
-    select = ", ".join(f"`{c}`" for c in cols)
+    schema = T.StructType([f for f in spark.table(table).schema.fields if f.name not in PERIOD])
+    spark.createDataFrame([], schema).createOrReplaceTempView("_no_rows")
     for year, month in periods:
-        spec = f"year={'NULL' if year is None else int(year)}, month={'NULL' if month is None else int(month)}"
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) "
-                  f"SELECT {select} FROM {table} WHERE false")
+        if year is None or month is None:
+            # A static partition spec cannot name the NULL partition.
+            continue
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (year={int(year)}, "
+                  f"month={int(month)}) SELECT * FROM _no_rows")
+    spark.catalog.dropTempView("_no_rows")
 
 
 def write_csv_result(df: DataFrame, path: str) -> DataFrame:
