@@ -98,10 +98,18 @@ def write_csv_result(df: DataFrame, path: str) -> DataFrame:
     The read uses the result's own schema, so types survive; quoting and
     escaping keep commas, quotes, non-ASCII text and trailing spaces intact.
     """
-    opts = {"header": "true", "quoteAll": "true", "escape": '"', "encoding": "UTF-8",
+    opts = {"header": "true", "escape": '"', "encoding": "UTF-8",
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
             "emptyValue": '""', "nullValue": ""}
     df.write.mode("overwrite").options(**opts).csv(path)
-    read_opts = dict(opts, multiLine="true")
-    read_opts.pop("quoteAll")
-    return df.sparkSession.read.schema(df.schema).options(**read_opts).csv(path)
+    # An empty string is written quoted and NULL as nothing at all. On read,
+    # a bare empty field is NULL; a quoted one comes back as a NUL character
+    # (which the parser would otherwise also turn into NULL) and is mapped to
+    # the empty string.
+    read_opts = {"header": "true", "escape": '"', "encoding": "UTF-8", "multiLine": "true",
+                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+                 "emptyValue": "\u0000", "mode": "FAILFAST"}
+    back = df.sparkSession.read.schema(df.schema).options(**read_opts).csv(path)
+    return back.select(*[
+        F.when(F.col(f.name) == "\u0000", F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields])
