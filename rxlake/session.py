@@ -31,7 +31,8 @@ def get_session(master: str | None = None, app: str = "rxlake", **conf: str) ->
     b = SparkSession.builder.appName(app)
     if master:
         b = b.master(master)
-    for k, v in {**DEFAULT_CONF, "spark.ui.enabled": "false", **conf}.items():
+    quiet = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
+    for k, v in {**DEFAULT_CONF, **quiet, **conf}.items():
         b = b.config(k, v)
     return b.getOrCreate()
 
