@@ -169,18 +169,46 @@ def api_records_to_silver(records: DataFrame) -> DataFrame:
         period_year(year_month).alias("year"), period_month(year_month).alias("month"))
 
 
-def write_complete_runs(replies: DataFrame, bronze_root: str) -> None:
+def typed_fields(records: DataFrame) -> DataFrame:
+    """API text fields converted to the bronze table's column types.
+
+    A value that does not read as a number of the column's type is stored as
+    NULL, the bronze convention for a missing value; text fields are kept
+    byte for byte.
+    """
+    d38 = "decimal(38,6)"
+
+    def num(c: str):
+        return F.when(is_decimal_text(F.col(c)), F.col(c).try_cast(d38))
+
+    def whole(c: str):
+        v = num(c)
+        return F.when(v == F.floor(v), v.try_cast("long"))
+
+    out = {"YEAR_MONTH": whole("YEAR_MONTH"), "ITEMS": whole("ITEMS"),
+           "NIC": num("NIC").cast("double"), "ACTUAL_COST": num("ACTUAL_COST").cast("double")}
+    return records.withColumns(out)
+
+
+def write_complete_runs(replies: DataFrame, bronze_root: str, *, typed: bool = False,
+                        releases: DataFrame | None = None) -> None:
     """Write the records of complete runs as their releases' bronze directories.
 
     Only runs whose records cover ids ``1..total`` are written, the latest
     such run per release; each written release directory is replaced whole,
     and the directories of incomplete runs stay as they were. Fields are
-    stored as text, exactly as received. A file is one counted page.
+    stored as received text, or with ``typed`` converted to the bronze
+    table's types. ``releases`` (a ``resource_id`` column) limits the write
+    to those releases. A file is one counted page.
     """
     cov = api_run_coverage(replies).where("complete").select("run_id", "resource_id")
+    if releases is not None:
+        cov = cov.join(releases.select("resource_id"), "resource_id", "left_semi")
     latest = cov.groupBy("resource_id").agg(F.max("run_id").alias("run_id"))
     pages = api.counted_pages(replies).join(latest.select("run_id"), "run_id", "left_semi")
     rec = api.page_records(pages, kinds=True)
+    if typed:
+        rec = typed_fields(rec)
     rows = rec.select(
         "resource_id",
         F.dense_rank().over(Window.partitionBy("run_id").orderBy("req_offset")).cast("int")

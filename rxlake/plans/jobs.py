@@ -13,7 +13,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxlake.operators import analytics, audits, cleaning, ingest, reports, summaries
+from rxlake.operators import analytics, audits, cleaning, ingest, modelling, reports, summaries
 from rxlake.plans.refresh import Layout, build_gold, write_silver
 from rxlake.session import new_work_dir
 from rxlake.sources import api, tables
@@ -285,3 +285,14 @@ def api_pages_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = replies(spark, tables_dir)
     ingest.write_complete_runs(r, layout.bronze)
     return api.api_records(r)
+
+
+# Modelling ---------------------------------------------------------------------
+
+def monthly_cost_forecast(spark: SparkSession, tables_dir: str, horizon: int = 3) -> DataFrame:
+    return modelling.monthly_cost_forecast(gold(spark, tables_dir, "regional_trend"), horizon)
+
+
+def practice_clusters_by_drug_mix(spark: SparkSession, tables_dir: str,
+                                  year: int = DEFAULT_REPORT_YEAR, k: int = 6) -> DataFrame:
+    return modelling.practice_clusters_by_drug_mix(silver(spark, tables_dir), year, k)
