@@ -194,15 +194,21 @@ def drug_practice_reach(silver: DataFrame) -> DataFrame:
 
 
 def practice_share_of_region(silver: DataFrame) -> DataFrame:
-    """Each practice's share of its region's monthly cost."""
+    """Each practice's share of its region's monthly cost.
+
+    Region totals are a second aggregation of the practice totals (one row
+    per region and month) joined back, so no task holds all practices of a
+    region.
+    """
     per = silver.where(F.col("practice_code").isNotNull()
                        & F.col("regional_office_name").isNotNull()).groupBy(
         "regional_office_name", "practice_code", "year", "month").agg(
         F.sum("actual_cost").cast(MONEY_SUM).alias("practice_cost"))
-    region = F.sum("practice_cost").over(
-        Window.partitionBy("regional_office_name", "year", "month")).cast(MONEY_SUM)
-    return per.withColumn("region_cost", region).withColumn(
-        "share_pct", _ratio(F.col("practice_cost") * 100, F.col("region_cost")))
+    keys = ["regional_office_name", "year", "month"]
+    region = per.groupBy(*keys).agg(F.sum("practice_cost").cast(MONEY_SUM).alias("region_cost"))
+    return join_keys(per, region, keys).select(
+        "regional_office_name", "practice_code", "year", "month", "practice_cost", "region_cost",
+        _ratio(F.col("practice_cost") * 100, F.col("region_cost")).alias("share_pct"))
 
 
 def quarterly_region_rollup(silver: DataFrame) -> DataFrame:

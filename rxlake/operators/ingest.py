@@ -46,11 +46,34 @@ def missing_ranges(replies: DataFrame) -> DataFrame:
     ends = (before.unionByName(last).where(F.col("_id") >= 1)
             .join(ids, ["run_id", "_id"], "left_anti").distinct()
             .select("run_id", F.col("_id").alias("pos"), F.lit(1).alias("_kind")))
-    # Starts and ends alternate along a run; pair each start with the next end.
-    w = Window.partitionBy("run_id").orderBy("pos", "_kind")
-    bounds = starts.unionByName(ends).withColumn("_end", F.lead("pos").over(w))
-    return (bounds.where(F.col("_kind") == 0)
-            .select("run_id", F.col("pos").alias("first_id"), F.col("_end").alias("last_id")))
+    return pair_bounds(starts, ends)
+
+
+def pair_bounds(starts: DataFrame, ends: DataFrame, block: int = 1 << 20) -> DataFrame:
+    """Pair each gap start with its end; starts and ends alternate along a run.
+
+    Pairing works within blocks of ``block`` ids, so a window never holds more
+    than one block of a run: a start's end is the next boundary in its
+    block, or, when the gap runs past the block, the first end of any later
+    block, found from one row per block.
+    """
+    b = F.floor((F.col("pos") - 1) / block).cast("long")
+    bounds = starts.unionByName(ends).withColumn("_block", b)
+    w = Window.partitionBy("run_id", "_block").orderBy("pos", "_kind")
+    starts_next = (bounds.withColumn("_next", F.lead("pos").over(w))
+                   .where(F.col("_kind") == 0))
+    # One row per block of a run that holds any boundary, with its first end
+    # (NULL when it has none); the first end after a block is a suffix
+    # minimum over these rows, which number total / block per run.
+    per_block = bounds.groupBy("run_id", "_block").agg(
+        F.min(F.when(F.col("_kind") == 1, F.col("pos"))).alias("_first_end"))
+    later = Window.partitionBy("run_id").orderBy(F.col("_block").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    after_any = per_block.select("run_id", "_block",
+                                 F.min("_first_end").over(later).alias("_end_after"))
+    paired = starts_next.join(after_any, ["run_id", "_block"], "left")
+    return paired.select("run_id", F.col("pos").alias("first_id"),
+                         F.coalesce("_next", "_end_after").alias("last_id"))
 
 
 def api_run_coverage(replies: DataFrame) -> DataFrame:

@@ -40,6 +40,18 @@ def gold(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return summaries.GOLD_BUILDERS[name](silver(spark, tables_dir))
 
 
+def stored_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver written once to the shared folder, for analyses that read it in several branches."""
+    path = f"{new_work_dir(spark, 'silver')}/silver"
+    return tables.materialize(silver(spark, tables_dir), path, partition_by=("year", "month"))
+
+
+def decoded_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reply log with page bodies decoded once and stored in the shared folder."""
+    path = f"{new_work_dir(spark, 'replies')}/decoded"
+    return tables.materialize(api.with_pages(replies(spark, tables_dir)), path)
+
+
 # Cleaning -----------------------------------------------------------------
 
 def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,9 +213,9 @@ def resources_to_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Analyses of silver ------------------------------------------------------------
 
-def _on_silver(fn):
+def _on_silver(fn, stored: bool = False):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(silver(spark, tables_dir))
+        return fn((stored_silver if stored else silver)(spark, tables_dir))
 
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
@@ -222,17 +234,17 @@ def _on_gold(name: str, fn):
 practice_name_variants = _on_silver(analytics.practice_name_variants)
 drug_description_collisions = _on_silver(analytics.drug_description_collisions)
 practice_region_changes = _on_silver(analytics.practice_region_changes)
-practice_missing_months = _on_silver(analytics.practice_missing_months)
+practice_missing_months = _on_silver(analytics.practice_missing_months, stored=True)
 drug_first_last_seen = _on_silver(analytics.drug_first_last_seen)
-unusual_cost_per_item_lines = _on_silver(analytics.unusual_cost_per_item_lines)
-cost_per_item_outlier_practices = _on_silver(analytics.cost_per_item_outlier_practices)
+unusual_cost_per_item_lines = _on_silver(analytics.unusual_cost_per_item_lines, stored=True)
+cost_per_item_outlier_practices = _on_silver(analytics.cost_per_item_outlier_practices, stored=True)
 nic_discount_by_drug_year = _on_silver(analytics.nic_discount_by_drug_year)
 approx_practices_per_drug = _on_silver(analytics.approx_practices_per_drug)
 approx_cost_per_item_quantiles = _on_silver(analytics.approx_cost_per_item_quantiles)
 bnf_chapter_monthly_cost = _on_silver(analytics.bnf_chapter_monthly_cost)
 practice_drug_concentration = _on_silver(analytics.practice_drug_concentration)
-drug_practice_reach = _on_silver(analytics.drug_practice_reach)
-practice_share_of_region = _on_silver(analytics.practice_share_of_region)
+drug_practice_reach = _on_silver(analytics.drug_practice_reach, stored=True)
+practice_share_of_region = _on_silver(analytics.practice_share_of_region, stored=True)
 quarterly_region_rollup = _on_silver(analytics.quarterly_region_rollup)
 top_drugs_per_region_month = _on_silver(analytics.top_drugs_per_region_month)
 drug_cost_rank_within_month = _on_gold("drug_summary", analytics.drug_cost_rank_within_month)
@@ -260,15 +272,15 @@ def replies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def api_run_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.api_run_coverage(replies(spark, tables_dir))
+    return ingest.api_run_coverage(decoded_log(spark, tables_dir))
 
 
 def ingest_resume_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.ingest_resume_plan(replies(spark, tables_dir))
+    return ingest.ingest_resume_plan(decoded_log(spark, tables_dir))
 
 
 def api_field_type_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest.api_field_type_drift(replies(spark, tables_dir))
+    return ingest.api_field_type_drift(decoded_log(spark, tables_dir))
 
 
 def api_request_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,7 +294,7 @@ def api_records_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 def api_pages_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw record rows of every run; complete runs are also written as bronze."""
     layout = Layout(new_work_dir(spark, "ingest"))
-    r = replies(spark, tables_dir)
+    r = decoded_log(spark, tables_dir)
     ingest.write_complete_runs(r, layout.bronze)
     return api.api_records(r)
 
@@ -295,4 +307,4 @@ def monthly_cost_forecast(spark: SparkSession, tables_dir: str, horizon: int = 3
 
 def practice_clusters_by_drug_mix(spark: SparkSession, tables_dir: str,
                                   year: int = DEFAULT_REPORT_YEAR, k: int = 6) -> DataFrame:
-    return modelling.practice_clusters_by_drug_mix(silver(spark, tables_dir), year, k)
+    return modelling.practice_clusters_by_drug_mix(stored_silver(spark, tables_dir), year, k)

@@ -108,12 +108,28 @@ def ok(replies: DataFrame) -> Column:
     return F.col("http_status") == 200
 
 
+def with_pages(replies: DataFrame) -> DataFrame:
+    """The reply log with status-200 page bodies decoded into a ``page`` column.
+
+    Other replies get a NULL page; bodies are kept only for count probes,
+    whose totals are read later. A log that already has ``page`` is returned
+    as it is, so a decoded log can be stored once and reused.
+    """
+    if "page" in replies.columns:
+        return replies
+    cond = is_page(replies) & ok(replies)
+    return replies.select(
+        "request_id", "run_id", "resource_id", "req_offset", "req_limit", "include_total",
+        "requested_at", "http_status",
+        F.when(F.col("include_total"), F.col("body")).alias("body"),
+        decode_page(F.when(cond, F.col("body"))).alias("page"))
+
+
 def decoded_pages(replies: DataFrame) -> DataFrame:
     """Status-200 page replies whose body carries a records array, decoded."""
-    pages = replies.where(is_page(replies) & ok(replies)).select(
-        "request_id", "run_id", "resource_id", "req_offset", "req_limit", "requested_at",
-        decode_page("body").alias("page"))
-    return pages.where(F.col("page.records").isNotNull())
+    return with_pages(replies).where(is_page(replies) & ok(replies)
+                                     & F.col("page.records").isNotNull()).select(
+        "request_id", "run_id", "resource_id", "req_offset", "req_limit", "requested_at", "page")
 
 
 def counted_pages(replies: DataFrame) -> DataFrame:

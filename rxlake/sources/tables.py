@@ -31,6 +31,21 @@ def write_periods(df: DataFrame, path: str, *, dynamic: bool = False,
     )
 
 
+def materialize(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` to ``path`` and return the stored copy.
+
+    Cuts the lineage of an expensive input that several branches of a plan
+    read (each branch then scans files instead of recomputing shuffles), and
+    keeps the intermediate on shared storage, where it survives lost
+    executors.
+    """
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def read_periods(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a period-partitioned table; ``schema`` lets an empty table be read."""
     reader = spark.read

@@ -114,7 +114,8 @@ def test_exact_median_matches_brute_force(spark):
         rows += [(f"g{g}", None if g % 7 == 0 else 2, rnd.uniform(-5, 5)) for _ in range(n)]
     rows += [("g1", 2, None)]
     df = spark.createDataFrame(rows, "k string, y int, v double")
-    got = exact_median(df, ["k", "y"], "v")
+    got = exact_median(df, ["k", "y"], "v", small_group=100)
+    small_only = exact_median(df, ["k", "y"], "v")
     groups = {}
     for k, y, v in rows:
         if v is not None:
@@ -125,6 +126,7 @@ def test_exact_median_matches_brute_force(spark):
         n = len(vals)
         expected.append((*key, n, (vals[(n - 1) // 2] + vals[n // 2]) / 2))
     assert_same_rows([tuple(r) for r in got.collect()], expected)
+    assert_same_rows([tuple(r) for r in small_only.collect()], expected)
 
 
 def test_missing_months_brute_force(spark):

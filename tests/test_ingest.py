@@ -97,3 +97,13 @@ def test_complete_runs_written_as_text_bronze(spark, scratch):
     short = _log(spark, [(0, [1, 2], 200)], total=15, run=2)
     ingest.write_complete_runs(short, f"{scratch}/bronze")
     assert spark.read.parquet(f"{scratch}/bronze").count() == 15
+
+
+def test_gap_pairing_across_blocks(spark):
+    # Gap boundaries of two made-up runs, paired with a tiny block size.
+    starts = spark.createDataFrame([(1, 3, 0), (1, 9, 0), (1, 40, 0), (2, 1, 0)],
+                                   "run_id bigint, pos bigint, _kind int")
+    ends = spark.createDataFrame([(1, 4, 1), (1, 31, 1), (1, 40, 1), (2, 25, 1)],
+                                 "run_id bigint, pos bigint, _kind int")
+    got = sorted(tuple(r) for r in ingest.pair_bounds(starts, ends, block=5).collect())
+    assert got == [(1, 3, 4), (1, 9, 31), (1, 40, 40), (2, 1, 25)]
