@@ -29,6 +29,8 @@ def write_periods(df: DataFrame, path: str, *, dynamic: bool = False,
         .partitionBy(*partition_by)
         .parquet(path)
     )
+    # Cached file listings of this path are stale after an overwrite.
+    df.sparkSession.catalog.refreshByPath(path)
 
 
 def materialize(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
@@ -80,6 +82,7 @@ def register_partitioned(spark: SparkSession, name: str, path: str, schema: T.St
     spark.sql(f"CREATE TABLE {full} ({cols}) USING parquet PARTITIONED BY ({parts}) "
               f"LOCATION '{path}'")
     spark.catalog.recoverPartitions(full.replace("`", ""))
+    spark.catalog.refreshTable(full.replace("`", ""))
     return full
 
 

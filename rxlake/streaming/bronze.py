@@ -110,6 +110,17 @@ class PeriodRebuild:
             silver.unpersist()
 
 
+def refresh_outputs(spark: SparkSession, names, database: str | None = None) -> None:
+    """Refresh tables a stream re-registered, in the calling session.
+
+    Micro-batches run in a clone of the session, so the caller's cached
+    relations and file listings of those tables are stale until refreshed.
+    """
+    for name in names:
+        if spark.catalog.tableExists(name, database):
+            spark.catalog.refreshTable(tables.qualified(name, database).replace("`", ""))
+
+
 def silver_and_gold_outputs(at: _dt.datetime | None = None) -> dict:
     outputs: dict[str, Callable[[DataFrame], DataFrame]] = {
         "silver": lambda s: s.select(*SILVER_COLUMNS)}
@@ -130,6 +141,7 @@ def incremental_refresh(spark: SparkSession, landing: str, schema: T.StructType,
     rebuild = PeriodRebuild(layout, silver_and_gold_outputs(at), database, source, at)
     run_until_caught_up(bronze_stream(spark, landing, schema, max_files).writeStream
                         .foreachBatch(rebuild), f"{layout.checkpoints}/incremental_refresh")
+    refresh_outputs(spark, rebuild.outputs, database)
     silver = spark.table(tables.qualified("silver", database))
     return silver.groupBy("year", "month").agg(
         F.count(F.lit(1)).cast("long").alias("silver_rows"),
@@ -154,6 +166,7 @@ def stream_regional_totals(spark: SparkSession, landing: str, schema: T.StructTy
     rebuild = PeriodRebuild(layout, {"regional_totals": regional_totals}, database)
     run_until_caught_up(bronze_stream(spark, landing, schema, max_files).writeStream
                         .foreachBatch(rebuild), f"{layout.checkpoints}/regional_totals")
+    refresh_outputs(spark, rebuild.outputs, database)
     return spark.table(tables.qualified("regional_totals", database)).select(
         "regional_office_name", "year", "month", "total_items", "total_cost")
 

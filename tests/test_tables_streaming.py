@@ -117,3 +117,28 @@ def test_dropped_period_disappears(spark, scratch):
     tables.drop_periods(spark, name, [(2024, 2)])
     assert [tuple(r) for r in spark.table(name).collect()] == [(1, 2024, 1)]
     assert dt is not None
+
+
+def test_incremental_resumes_after_stop(spark, scratch):
+    b = spark.read.parquet(f"{data_dir(ODD)}/epd_bronze.parquet")
+    landing = f"{scratch}/landing"
+    early = b.where("resource_id < 'EPD_202307'")
+    late = b.where("NOT resource_id < 'EPD_202307'")
+    early.repartition("resource_id", "batch_num").write.partitionBy(
+        "resource_id", "batch_num").parquet(landing)
+    schema = sb.landing_schema(spark, landing)
+    inc = Layout(f"{scratch}/inc")
+    sb.incremental_refresh(spark, landing, schema, inc, at=RUN_AT, max_files=400)
+    first = rows_of_spark(spark.table("silver"))
+    # Nothing new: a second run changes nothing.
+    sb.incremental_refresh(spark, landing, schema, inc, at=RUN_AT, max_files=400)
+    assert_same_rows(rows_of_spark(spark.table("silver")), first)
+    # The rest arrives later, including late and repeated records of old periods.
+    late.repartition("resource_id", "batch_num").write.mode("append").partitionBy(
+        "resource_id", "batch_num").parquet(landing)
+    totals = sb.incremental_refresh(spark, landing, schema, inc, at=RUN_AT, max_files=400)
+    assert_matches_sql(totals, data_dir(ODD), q.INCREMENTAL_REFRESH_SQL)
+    got = {n: rows_of_spark(spark.table(n)) for n in ("silver", "drug_summary")}
+    full_refresh(spark, b, Layout(f"{scratch}/full"), at=RUN_AT)
+    for name, rows in got.items():
+        assert_same_rows(rows, rows_of_spark(spark.table(name)))
