@@ -51,12 +51,6 @@ def is_decimal_text(c: str | Column) -> Column:
     return _col(c).rlike(DECIMAL_TEXT)
 
 
-def text_to_decimal(c: str | Column, scale: int = 6) -> Column:
-    """Exact DECIMAL(38, scale) value of numeric text, NULL otherwise."""
-    c = _col(c)
-    return F.when(is_decimal_text(c), c.try_cast(T.DecimalType(38, scale)))
-
-
 def finite_below(c: str | Column, limit: float = MONEY_LIMIT) -> Column:
     """True for a number that is not NaN, not infinite and below ``limit``."""
     c = _col(c)

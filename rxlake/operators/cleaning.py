@@ -213,9 +213,6 @@ def cleaning_funnel_by_resource(bronze: DataFrame) -> DataFrame:
     return funnel_metrics(classified, by=("resource_id",)).select("resource_id", *FUNNEL_COLUMNS)
 
 
-REJECT_REASONS = ("duplicate", "null_key", "invalid")
-
-
 def bronze_rejects(bronze: DataFrame) -> DataFrame:
     """Every record copy the cleaning removes, with the reason and a count.
 

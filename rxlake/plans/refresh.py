@@ -53,6 +53,10 @@ class Layout:
     def results(self) -> str:
         return f"{self.root}/query-results"
 
+    @property
+    def catalog(self) -> str:
+        return f"{self.root}/catalog"
+
 
 def funnel_frame(spark: SparkSession, metrics: dict) -> DataFrame:
     cols = cleaning.FUNNEL_COLUMNS
@@ -101,6 +105,7 @@ def full_refresh(spark: SparkSession, bronze: DataFrame, layout: Layout,
     """
     if at is None:
         at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    tables.ensure_database(spark, database, layout.catalog)
     metrics = write_silver(bronze, layout.silver, source, at)
     schema = silver_schema(bronze, source)
     tables.register_partitioned(spark, "silver", layout.silver, schema, database)
@@ -116,6 +121,7 @@ def clean_releases(spark: SparkSession, layout: Layout, database: str | None = N
     Registers bronze with its merged schema, replaces silver, registers it
     with integer period partitions and returns the stored silver rows.
     """
+    tables.ensure_database(spark, database, layout.catalog)
     register_bronze(spark, layout.bronze, database=database)
     bronze = scan_layout(spark, layout.bronze)
     write_silver(bronze, layout.silver, source, at)

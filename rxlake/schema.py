@@ -80,7 +80,6 @@ MONEY_LIMIT = 10**12
 SOURCE_LABEL = "prescribing_api"
 # Release directories that hold monthly record files.
 RELEASE_PREFIX = "EPD_"
-RELEASE_PATTERN = "EPD_*"
 
 SILVER_COLUMNS = RECORD_COLUMNS + ("silver_processed_at", "source", "year", "month")
 PERIOD = ("year", "month")

@@ -38,7 +38,7 @@ from rxlake.sources import tables
 
 
 def bronze_stream(spark: SparkSession, landing: str, schema: T.StructType,
-                  max_files: int = 200) -> DataFrame:
+                  max_files: int = 1000) -> DataFrame:
     """Bronze files under ``landing`` as a stream, ``max_files`` files per batch."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
             .parquet(landing))
@@ -132,7 +132,7 @@ def silver_and_gold_outputs(at: _dt.datetime | None = None) -> dict:
 def incremental_refresh(spark: SparkSession, landing: str, schema: T.StructType,
                         layout: Layout, database: str | None = None,
                         source: str = SOURCE_LABEL, at: _dt.datetime | None = None,
-                        max_files: int = 200) -> DataFrame:
+                        max_files: int = 1000) -> DataFrame:
     """Keep silver and gold in step with arriving bronze files.
 
     Returns, per silver period, its rows, items and cost; after all files
@@ -157,7 +157,7 @@ def regional_totals(silver: DataFrame) -> DataFrame:
 
 def stream_regional_totals(spark: SparkSession, landing: str, schema: T.StructType,
                            layout: Layout, database: str | None = None,
-                           max_files: int = 200) -> DataFrame:
+                           max_files: int = 1000) -> DataFrame:
     """Region-by-month item and cost totals kept current as files arrive.
 
     A record delivered again in a later file counts once, because each
@@ -172,7 +172,7 @@ def stream_regional_totals(spark: SparkSession, landing: str, schema: T.StructTy
 
 
 def stream_bronze_quarantine(spark: SparkSession, landing: str, schema: T.StructType,
-                             layout: Layout, max_files: int = 200) -> DataFrame:
+                             layout: Layout, max_files: int = 1000) -> DataFrame:
     """Append every arriving row that misses a key or fails validation to a quarantine table.
 
     Stateless; the file sink's commit log makes each file count exactly
@@ -188,7 +188,7 @@ def stream_bronze_quarantine(spark: SparkSession, landing: str, schema: T.Struct
 
 
 def stream_resource_arrival_monitor(spark: SparkSession, landing: str, schema: T.StructType,
-                                    layout: Layout, max_files: int = 200) -> DataFrame:
+                                    layout: Layout, max_files: int = 1000) -> DataFrame:
     """Files, rows and first and last write time received per release directory.
 
     Streaming state holds one row per file; after each batch the per-release

@@ -142,3 +142,17 @@ def test_incremental_resumes_after_stop(spark, scratch):
     full_refresh(spark, b, Layout(f"{scratch}/full"), at=RUN_AT)
     for name, rows in got.items():
         assert_same_rows(rows, rows_of_spark(spark.table(name)))
+
+
+def test_registered_columns_survive_a_release_without_them(spark, scratch):
+    b = spark.read.parquet(f"{data_dir(ODD)}/epd_bronze.parquet")
+    with_col = f"{scratch}/a"
+    bz.write_layout(b.where("resource_id = 'EPD_202401'"), with_col)
+    bz.register_bronze(spark, with_col, name="kept_bronze")
+    without = f"{scratch}/b"
+    bz.write_layout(b.where("resource_id = 'EPD_202101'").drop("ADQUSAGE"), without)
+    view = bz.register_bronze(spark, without, name="kept_bronze")
+    cols = [r.column_name for r in bz.registered_columns(spark, view).collect()]
+    assert "ADQUSAGE" in cols
+    assert spark.table(view).where("ADQUSAGE IS NOT NULL").count() == 0
+    assert spark.table(view).count() == b.where("resource_id = 'EPD_202101'").count()
