@@ -36,8 +36,9 @@ class PageUpsert:
         except Exception:  # no page stored yet
             return None
         return stored.where(F.col("_marker")).select(
-            "run_id", "req_offset", F.col("requested_at").alias("_t"),
-            F.col("request_id").alias("_id"))
+            F.col("run_id").cast("long").alias("run_id"),
+            F.col("req_offset").cast("long").alias("req_offset"),
+            F.col("requested_at").alias("_t"), F.col("request_id").alias("_id"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -80,4 +81,6 @@ def stream_api_ingest(spark: SparkSession, landing: str, schema: T.StructType, r
 
 def current_records(spark: SparkSession, path: str) -> DataFrame:
     """The records of the latest reply of every stored page."""
-    return spark.read.parquet(path).where(~F.col("_marker")).select(*RESULT_COLUMNS)
+    # Partition discovery types run_id from directory names; restore BIGINT.
+    stored = spark.read.parquet(path).withColumn("run_id", F.col("run_id").cast("long"))
+    return stored.where(~F.col("_marker")).select(*RESULT_COLUMNS)

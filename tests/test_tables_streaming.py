@@ -156,3 +156,27 @@ def test_registered_columns_survive_a_release_without_them(spark, scratch):
     assert "ADQUSAGE" in cols
     assert spark.table(view).where("ADQUSAGE IS NOT NULL").count() == 0
     assert spark.table(view).count() == b.where("resource_id = 'EPD_202101'").count()
+
+
+def test_later_empty_page_replaces_stored_page(spark, scratch):
+    # A made-up reply log: offset 0 first returns two records, later none.
+    import json
+    t0 = dt.datetime(2025, 7, 1)
+    full = json.dumps({"result": {"records": [{"_id": 1, "ITEMS": 1}, {"_id": 2, "ITEMS": 2}]}})
+    empty = json.dumps({"result": {"records": []}})
+    other = json.dumps({"result": {"records": [{"_id": 11, "ITEMS": 3}]}})
+    schema = ("request_id bigint, run_id bigint, resource_id string, req_offset bigint,"
+              " req_limit int, include_total boolean, requested_at timestamp, http_status int,"
+              " body string")
+    landing = f"{scratch}/replies"
+    first = [(1, 5, "EPD_202506", 0, 10, None, t0, 200, full),
+             (2, 5, "EPD_202506", 10, 10, None, t0 + dt.timedelta(seconds=1), 200, other)]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(landing)
+    out = sr.stream_api_ingest(spark, landing, spark.read.parquet(landing).schema, scratch)
+    assert sorted(r.record_id for r in out.collect()) == [1, 2, 11]
+    later = [(3, 5, "EPD_202506", 0, 10, None, t0 + dt.timedelta(seconds=9), 200, empty),
+             (4, 5, "EPD_202506", 10, 10, None, t0 + dt.timedelta(seconds=9), 503, None)]
+    spark.createDataFrame(later, schema).coalesce(1).write.mode("append").parquet(landing)
+    out = sr.stream_api_ingest(spark, landing, spark.read.parquet(landing).schema, scratch)
+    assert sorted(r.record_id for r in out.collect()) == [11]
+    assert dict(out.dtypes)["run_id"] == "bigint"
