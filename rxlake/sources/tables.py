@@ -131,3 +131,13 @@ def write_csv_result(df: DataFrame, path: str) -> DataFrame:
     return back.select(*[
         F.when(F.col(f.name) == "\u0000", F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema.fields])
+
+
+def sql_to_files(spark: SparkSession, sql: str, args: dict | None, out_dir: str) -> DataFrame:
+    """Run parameterised SQL over the catalog, store the result as CSV, return it.
+
+    ``args`` binds named parameters (``:year``) so values are never pasted
+    into the SQL text. The rows returned are read back from the stored
+    files with the result's schema.
+    """
+    return write_csv_result(spark.sql(sql, args=args or {}), out_dir)

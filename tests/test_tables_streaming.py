@@ -180,3 +180,12 @@ def test_later_empty_page_replaces_stored_page(spark, scratch):
     out = sr.stream_api_ingest(spark, landing, spark.read.parquet(landing).schema, scratch)
     assert sorted(r.record_id for r in out.collect()) == [11]
     assert dict(out.dtypes)["run_id"] == "bigint"
+
+
+def test_sql_to_files_round_trip(spark, scratch):
+    df = spark.createDataFrame([(2024, 1, "a,b"), (2025, 6, 'q"x'), (2025, 6, None)],
+                               "year int, month int, name string")
+    df.createOrReplaceTempView("sql_files_test")
+    out = tables.sql_to_files(spark, "SELECT name, month FROM sql_files_test WHERE year = :y",
+                              {"y": 2025}, f"{scratch}/q")
+    assert sorted(rows_of_spark(out), key=str) == sorted([('q"x', 6), (None, 6)], key=str)
