@@ -108,3 +108,21 @@ def test_extra_columns_pass_through_and_separate_rows(spark):
     df = edge_bronze(spark).limit(2).withColumn("EXTRA", F.monotonically_increasing_id())
     s = cleaning.bronze_to_silver(df)
     assert "extra" in s.columns and s.count() == 2
+
+
+def test_cleaning_plan_has_one_shuffle(spark):
+    s = cleaning.bronze_to_silver(_bronze(spark, "sf0.01"))
+    plan = s._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "StringStartsWith(resource_id,EPD_)" in plan
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from compare import assert_same_rows, rows_of_spark
+
+    b = _bronze(spark, "odd")
+    shuffled = b.repartition(7, F.rand(3)).sortWithinPartitions(F.rand(5))
+    assert_same_rows(rows_of_spark(cleaning.bronze_to_silver(shuffled, at=RUN_AT)),
+                     rows_of_spark(cleaning.bronze_to_silver(b, at=RUN_AT)))
+    assert tuple(cleaning.cleaning_funnel(shuffled).first()) == \
+        tuple(cleaning.cleaning_funnel(b).first())
