@@ -53,7 +53,8 @@ def _as_long(v) -> int | None:
         return None
 
 
-def _decode_one(body: str | None) -> dict | None:
+def decode_body(body: str | None) -> dict | None:
+    """One reply body as ``{"total", "records"}``; None when it is not a result."""
     if body is None:
         return None
     try:
@@ -92,7 +93,7 @@ def _decode_one(body: str | None) -> dict | None:
 @F.pandas_udf(PAGE_TYPE)
 def decode_page(bodies: pd.Series) -> pd.DataFrame:
     """Decode reply bodies into (total, records); records is NULL when absent."""
-    decoded = [_decode_one(b) for b in bodies]
+    decoded = [decode_body(b) for b in bodies]
     return pd.DataFrame({
         "total": [None if d is None else d["total"] for d in decoded],
         "records": [None if d is None else d["records"] for d in decoded],

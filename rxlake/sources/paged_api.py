@@ -32,7 +32,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql import types as T
 
 from rxlake.schema import API_FIELDS
-from rxlake.sources import api
+from rxlake.sources.api import decode_body
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -106,7 +106,7 @@ class PagedRecordsReader(DataSourceReader):
         self.page_size = int(self.options.get("page_size", 100000))
         probe = make_transport(self.options).get(
             {"resource_id": self.options["resource_id"], "limit": 1, "include_total": "true"})
-        page = api._decode_one(probe)
+        page = decode_body(probe)
         if page is None or page["total"] is None:
             raise ValueError(f"no record count for {self.options['resource_id']}")
         self.total = int(page["total"])
@@ -125,7 +125,7 @@ class PagedRecordsReader(DataSourceReader):
             body = transport.get({"resource_id": self.options["resource_id"],
                                   "offset": partition.offset + got,
                                   "limit": partition.count - got})
-            page = api._decode_one(body)
+            page = decode_body(body)
             records = None if page is None else page["records"]
             if not records:
                 raise RuntimeError(

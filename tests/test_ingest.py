@@ -33,7 +33,7 @@ def test_decoder_keeps_number_text():
     body = ('{"success": true, "result": {"total": 3, "records": ['
             '{"_id": 1, "YEAR_MONTH": 202506, "ITEMS": "5.0", "NIC": 1e-05, "ACTUAL_COST": 5317.0,'
             ' "BNF_CODE": null, "BNF_DESCRIPTION": "caf\\u00e9, \\"x\\" "}]}}')
-    page = api._decode_one(body)
+    page = api.decode_body(body)
     rec = page["records"][0]
     assert page["total"] == 3 and rec["record_id"] == 1
     assert (rec["YEAR_MONTH"], rec["YEAR_MONTH__kind"]) == ("202506", "number")
@@ -42,8 +42,8 @@ def test_decoder_keeps_number_text():
     assert (rec["BNF_CODE"], rec["BNF_CODE__kind"]) == (None, "null")
     assert (rec["PRACTICE_CODE"], rec["PRACTICE_CODE__kind"]) == (None, "absent")
     assert rec["BNF_DESCRIPTION"] == 'café, "x" '
-    assert api._decode_one('{"result": {"total": 0}}')["records"] is None
-    assert api._decode_one("not json") is None
+    assert api.decode_body('{"result": {"total": 0}}')["records"] is None
+    assert api.decode_body("not json") is None
 
 
 def _log(spark, pages, total, run=1):
