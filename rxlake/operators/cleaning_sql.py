@@ -100,3 +100,10 @@ FROM classified WHERE copies > 1
 UNION ALL
 SELECT {_COLS}, fate AS reason, CAST(1 AS BIGINT) AS n_rows
 FROM classified WHERE fate <> 'ready'"""
+
+# Columns of the registered bronze records, with Spark SQL type names.
+REGISTER_BRONZE_TABLE_SQL = """SELECT column_name,
+  CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string'
+    WHEN 'DOUBLE' THEN 'double' WHEN 'INTEGER' THEN 'int' ELSE lower(column_type) END AS data_type
+FROM (DESCRIBE epd_bronze)
+WHERE column_name NOT IN ('resource_id', 'batch_num', 'file_written_at')"""

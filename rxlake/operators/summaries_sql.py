@@ -65,3 +65,14 @@ SELECT s.year, s.month, silver_items, silver_cost,
   silver_items AS drug_items, silver_cost AS drug_cost,
   silver_items AS region_items, silver_cost AS region_cost, true AS consistent
 FROM s"""
+
+REGISTER_GOLD_TABLES_SQL = f"""WITH {SILVER_CTE},
+p AS (SELECT DISTINCT practice_code, practice_name, year, month FROM silver),
+d AS (SELECT DISTINCT bnf_code, bnf_description, year, month FROM silver),
+r AS (SELECT DISTINCT regional_office_name, year, month FROM silver)
+SELECT 'practice_summary' AS table_name, year, month, CAST(count(*) AS BIGINT) AS n_rows
+FROM p GROUP BY year, month
+UNION ALL
+SELECT 'drug_summary', year, month, CAST(count(*) AS BIGINT) FROM d GROUP BY year, month
+UNION ALL
+SELECT 'regional_trend', year, month, CAST(count(*) AS BIGINT) FROM r GROUP BY year, month"""

@@ -76,8 +76,7 @@ def _stored_gold(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     layout = Layout(new_work_dir(spark, name))
     write_silver(bronze(spark, tables_dir), layout.silver)
     stored = tables.read_periods(spark, layout.silver)
-    build_gold(spark, stored, layout)
-    return spark.table(name)
+    return spark.table(build_gold(spark, stored, layout, names=(name,))[name])
 
 
 def gold_practice_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -82,15 +82,16 @@ def silver_schema(bronze: DataFrame, source: str = SOURCE_LABEL):
 
 
 def build_gold(spark: SparkSession, silver: DataFrame, layout: Layout,
-               database: str | None = None, at: _dt.datetime | None = None) -> dict[str, str]:
-    """Write and register the three gold tables from stored silver."""
-    names = {}
-    for name in GOLD_TABLES:
+               database: str | None = None, at: _dt.datetime | None = None,
+               names: tuple[str, ...] = GOLD_TABLES) -> dict[str, str]:
+    """Write and register gold tables (all three by default) from stored silver."""
+    built = {}
+    for name in names:
         df = summaries.GOLD_BUILDERS[name](silver, at)
         tables.write_periods(df, layout.gold(name))
-        names[name] = tables.register_partitioned(spark, name, layout.gold(name), df.schema,
+        built[name] = tables.register_partitioned(spark, name, layout.gold(name), df.schema,
                                                   database)
-    return names
+    return built
 
 
 def full_refresh(spark: SparkSession, bronze: DataFrame, layout: Layout,
