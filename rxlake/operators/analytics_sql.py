@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the analyses over silver and gold.
+"""Check SQL (DuckDB dialect) for the analyses over silver and gold.
 
 Yearly analyses use 2024, a complete year of the test tables.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the bronze and catalogue audits."""
+"""Check SQL (DuckDB dialect) for the bronze and catalogue audits."""
 
 from rxlake.schema import BRONZE_RECORD_COLUMNS
 

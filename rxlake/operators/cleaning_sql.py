@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cleaning, used to test the Spark jobs.
+"""Check SQL (DuckDB dialect) for the cleaning, used to test the Spark jobs.
 
 Each constant is a complete query over a view named ``epd_bronze``. The
 silver rows are spelled out once as a chain of CTEs and reused by the other

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reply-log jobs.
+"""Check SQL (DuckDB dialect) for the reply-log jobs.
 
 Missing ids are found by brute force here (every id ``1..total`` against
 the received ones), an independent check of the gap logic the Spark jobs

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rxlake.functions.values import round_ratio
 
-# The dashboard's default period.
+# Default period of the month reports.
 DEFAULT_YEAR = 2025
 DEFAULT_MONTH = 6
 

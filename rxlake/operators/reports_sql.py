@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports, with the test parameters.
+"""Check SQL (DuckDB dialect) for the reports, with the test parameters.
 
 Month reports use June 2025 and year reports 2024, periods the test tables
 cover.

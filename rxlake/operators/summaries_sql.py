@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the gold summaries.
+"""Check SQL (DuckDB dialect) for the gold summaries.
 
 Rounded ratios use integer arithmetic on the unscaled sums, because DuckDB
 divides decimals as doubles; ``HALF_UP_2`` spells that out.

@@ -19,8 +19,8 @@ from rxlake.session import new_work_dir
 from rxlake.sources import api, tables
 from rxlake.sources.bronze import read_table
 
-# The last complete calendar year of the current releases: the default of
-# the yearly reports, whose original default (the current year) has no data.
+# Default year of the yearly reports: the last complete calendar year of the
+# current releases (the current calendar year may have no data yet).
 DEFAULT_REPORT_YEAR = 2024
 
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final state of the streaming jobs.
+"""Check SQL (DuckDB dialect) for the final state of the streaming jobs.
 
 After every file has been consumed, each streaming result equals a batch
 query over the whole table; these are those batch queries.

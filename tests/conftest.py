@@ -7,7 +7,7 @@ import pytest
 from rxlake.session import get_session
 
 # Fixed run time stamped on silver and gold rows in tests, equal to the
-# timestamp the reference SQL uses.
+# timestamp the check SQL uses.
 RUN_AT = dt.datetime(2025, 7, 1, 6, 0, 0)
 
 

@@ -26,7 +26,7 @@ def inputs(spark):
 
 
 @pytest.mark.parametrize("sf", SETS)
-def test_audits_match_reference(inputs, sf):
+def test_audits_match_check_sql(inputs, sf):
     b, _, _, _, _, res = inputs[sf]
     d = data_dir(sf)
     assert_matches_sql(audits.overlapping_file_duplicates(b), d, q.OVERLAPPING_FILE_DUPLICATES_SQL)
@@ -56,13 +56,13 @@ SILVER_CASES = [
 
 @pytest.mark.parametrize("sf", SETS)
 @pytest.mark.parametrize("name,sql", SILVER_CASES)
-def test_silver_analyses_match_reference(inputs, sf, name, sql):
+def test_silver_analyses_match_check_sql(inputs, sf, name, sql):
     _, s, _, _, _, _ = inputs[sf]
     assert_matches_sql(getattr(analytics, name)(s), data_dir(sf), sql)
 
 
 @pytest.mark.parametrize("sf", SETS)
-def test_gold_analyses_match_reference(inputs, sf):
+def test_gold_analyses_match_check_sql(inputs, sf):
     _, s, p, g, r, _ = inputs[sf]
     d = data_dir(sf)
     assert_matches_sql(analytics.drug_cost_pareto(s, a.TEST_FULL_YEAR), d, a.DRUG_COST_PARETO_SQL)

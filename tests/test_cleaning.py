@@ -20,13 +20,13 @@ def _bronze(spark, sf):
 
 
 @pytest.mark.parametrize("sf", SETS)
-def test_silver_matches_reference(spark, sf):
+def test_silver_matches_check_sql(spark, sf):
     silver = cleaning.bronze_to_silver(_bronze(spark, sf), at=RUN_AT)
     assert_matches_sql(silver, data_dir(sf), sql.SILVER_SQL)
 
 
 @pytest.mark.parametrize("sf", SETS)
-def test_funnels_and_rejects_match_reference(spark, sf):
+def test_funnels_and_rejects_match_check_sql(spark, sf):
     b = _bronze(spark, sf)
     assert_matches_sql(cleaning.cleaning_funnel(b), data_dir(sf), sql.CLEANING_FUNNEL_SQL)
     assert_matches_sql(cleaning.cleaning_funnel_by_resource(b), data_dir(sf),

@@ -25,7 +25,7 @@ def golds(spark):
 
 
 @pytest.mark.parametrize("sf", SETS)
-def test_gold_tables_match_reference(golds, sf):
+def test_gold_tables_match_check_sql(golds, sf):
     s, p, g, r = golds[sf]
     assert_matches_sql(p, data_dir(sf), ss.PRACTICE_SUMMARY_SQL)
     assert_matches_sql(g, data_dir(sf), ss.DRUG_SUMMARY_SQL)
@@ -36,7 +36,7 @@ def test_gold_tables_match_reference(golds, sf):
 
 
 @pytest.mark.parametrize("sf", SETS)
-def test_reports_match_reference(golds, sf):
+def test_reports_match_check_sql(golds, sf):
     _, p, g, r = golds[sf]
     Y, M, FY = rs.TEST_YEAR, rs.TEST_MONTH, rs.TEST_FULL_YEAR
     cases = [(reports.month_totals(p, Y, M), rs.MONTH_TOTALS_SQL),

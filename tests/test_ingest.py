@@ -16,7 +16,7 @@ def _replies(spark, sf):
 
 
 @pytest.mark.parametrize("sf", SETS)
-def test_reply_jobs_match_reference(spark, sf):
+def test_reply_jobs_match_check_sql(spark, sf):
     r = _replies(spark, sf)
     d = data_dir(sf)
     assert_matches_sql(api.api_records(r), d, q.API_PAGES_TO_BRONZE_SQL)
