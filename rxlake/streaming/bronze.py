@@ -84,7 +84,7 @@ class PeriodRebuild:
         spark = batch.sparkSession
         staged_batch = f"{self.layout.staging}/batch_id={batch_id}"
         rows = split_period(normalised_records(batch))
-        rows.write.mode("overwrite").partitionBy("year", "month").parquet(staged_batch)
+        tables.write_periods(rows, staged_batch)
         touched = [tuple(r) for r in
                    spark.read.parquet(staged_batch).select("year", "month").distinct().collect()]
         if touched:
