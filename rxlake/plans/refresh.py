@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 import logging
 
+from rxlake.functions.values import split_period
 from rxlake.operators import cleaning, summaries
 from rxlake.schema import GOLD_TABLES, SILVER_COLUMNS, SOURCE_LABEL
 from rxlake.sources import tables
@@ -66,10 +67,19 @@ def funnel_frame(spark: SparkSession, metrics: dict) -> DataFrame:
 
 def write_silver(bronze: DataFrame, path: str, source: str = SOURCE_LABEL,
                  at: _dt.datetime | None = None) -> dict:
-    """Clean ``bronze`` and replace the silver table; return the funnel counts."""
+    """Clean ``bronze`` and replace the silver table; return the funnel counts.
+
+    The funnel is observed after the rebalance by period, in the stage that
+    writes the files: Spark applies metrics of a result stage once per
+    partition, so re-run tasks after a lost executor do not count twice.
+    """
     obs = Observation("cleaning_funnel")
-    classified = cleaning.classified_records(bronze).observe(obs, *cleaning.funnel_observations())
-    tables.write_periods(cleaning.silver_from_classified(classified, source, at), path)
+    classified = split_period(cleaning.classified_records(bronze)) \
+        .hint("rebalance", "year", "month") \
+        .observe(obs, *cleaning.funnel_observations())
+    ready = classified.drop("year", "month")
+    tables.write_periods(cleaning.silver_from_classified(ready, source, at), path,
+                         rebalance=False)
     metrics = obs.get
     log.info("cleaning funnel: %s", ", ".join(f"{k}={metrics.get(k)}"
                                               for k in cleaning.FUNNEL_COLUMNS))

@@ -16,15 +16,17 @@ from rxlake.schema import PERIOD
 
 
 def write_periods(df: DataFrame, path: str, *, dynamic: bool = False,
-                  partition_by: tuple[str, ...] = PERIOD) -> None:
+                  partition_by: tuple[str, ...] = PERIOD, rebalance: bool = True) -> None:
     """Write ``df`` partitioned by period.
 
     ``dynamic=False`` replaces the whole table; ``dynamic=True`` replaces only
     the periods present in ``df`` and leaves the others as they are.
+    ``rebalance=False`` is for inputs already rebalanced by period.
     """
+    if rebalance:
+        df = df.hint("rebalance", *partition_by)
     (
-        df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         .partitionBy(*partition_by)
         .parquet(path)
