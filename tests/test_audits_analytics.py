@@ -136,3 +136,9 @@ def test_missing_months_brute_force(spark):
     df = spark.createDataFrame(rows, "practice_code string, year int, month int")
     got = [tuple(r) for r in analytics.practice_missing_months(df).collect()]
     assert sorted(got) == [("A", 2023, 12), ("A", 2024, 1)]
+
+
+def test_top_per_group_limits_before_the_shuffle(inputs):
+    _, s, _, _, _, _ = inputs["sf0.01"]
+    plan = analytics.top_drugs_per_region_month(s)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
