@@ -77,8 +77,8 @@ def write_silver(bronze: DataFrame, path: str, source: str = SOURCE_LABEL,
     classified = split_period(cleaning.classified_records(bronze)) \
         .hint("rebalance", "year", "month") \
         .observe(obs, *cleaning.funnel_observations())
-    ready = classified.drop("year", "month")
-    tables.write_periods(cleaning.silver_from_classified(ready, source, at), path,
+    records = classified.drop("year", "month")
+    tables.write_periods(cleaning.silver_from_classified(records, source, at), path,
                          rebalance=False)
     metrics = obs.get
     log.info("cleaning funnel: %s", ", ".join(f"{k}={metrics.get(k)}"
