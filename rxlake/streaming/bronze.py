@@ -85,6 +85,8 @@ class PeriodRebuild:
         staged_batch = f"{self.layout.staging}/batch_id={batch_id}"
         rows = split_period(normalised_records(batch))
         tables.write_periods(rows, staged_batch)
+        # The touched periods are a handful of (year, month) pairs, bounded by
+        # the calendar, so they are collected to drive the rebuild.
         touched = [tuple(r) for r in
                    spark.read.parquet(staged_batch).select("year", "month").distinct().collect()]
         if touched:
