@@ -55,22 +55,20 @@ def _all(rule: Rule) -> Column:
     return test
 
 
-def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: bool = False) -> DataFrame:
+def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Statistics of each text, one row for each row of ``docs``.
 
-    With ``carry``, the whole row goes along as the struct ``document``.
-
     Words are runs of characters other than ASCII white space. ``n_repeat_words`` counts
     words within windows of 8 words that the text has twice or more. A NULL text has no
     words. Each step is a projection of its own, because expressions over arrays would
-    otherwise compute their inputs again for every element.
+    otherwise compute their inputs again for every element. Store the result before
+    filtering on it: a filter would move below these steps and repeat them.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    whole = [F.struct("*").alias("document")] if carry else []
-    steps = docs.select(*whole, F.col(id_col).alias("doc_id"), text.alias("text"), words(F.col(text_col)).alias("words"),
+    steps = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), words(F.col(text_col)).alias("words"),
                         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"))
     steps = steps.select(
-        *["document"] * carry, "doc_id", F.size("words").cast("long").alias("n_words"),
+        "doc_id", F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.regexp_count("text", F.lit(r"[!-/:-@\[-`{-~]")).cast("long").alias("n_marks"),
@@ -190,7 +188,7 @@ def rules_from_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labels))
     known = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(
         F.broadcast(sample.select("doc_id")), "doc_id")
-    return learn_rules(measure(known).join(F.broadcast(sample), "doc_id"))
+    return learn_rules(stored(measure(known).join(F.broadcast(sample), "doc_id"), "measured"))
 
 
 def judge(measured: DataFrame, rules: list[Rule]) -> DataFrame:
