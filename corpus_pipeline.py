@@ -25,7 +25,8 @@ def _without(docs: DataFrame, decided: DataFrame) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the base rules or the rules learned from ``labels`` reject."""
     rules = quality.rules_from_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.judge(quality.measure(docs, carry=True), rules).where("kept").select("document.*")
+    judged = quality.judge(quality.measure(docs), rules)
+    return _without(docs, stored(judged.select("doc_id", "kept"), "verdicts"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
