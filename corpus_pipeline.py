@@ -17,8 +17,11 @@ from rxlake.llm.store import stored
 
 
 def _without(docs: DataFrame, decided: DataFrame) -> DataFrame:
-    """Documents but those that ``decided`` (doc_id, kept) drops."""
-    dropped = decided.where("not kept").select(F.col("doc_id").alias("_dropped"))
+    """Documents but those that ``decided`` (doc_id, kept) drops.
+
+    The sorted join keeps the plan, and its use of disk, alike for small and large inputs.
+    """
+    dropped = decided.where("not kept").select(F.col("doc_id").alias("_dropped")).hint("merge")
     return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped"]), "left_anti")
 
 
