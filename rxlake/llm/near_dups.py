@@ -176,10 +176,13 @@ def _candidates(leads: DataFrame, floor: float) -> DataFrame:
 
 
 def _confirmed(texts: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
-    """Each pair with its exact overlap, computed from the two whole texts."""
+    """Each pair with its exact overlap, computed from the two whole texts.
+
+    The sorted join keeps the plan, and its use of disk, alike for small and large inputs.
+    """
     ids = pairs.select(F.col("centre").alias("doc_id")).unionByName(
         pairs.select(F.col("member").alias("doc_id"))).distinct()
-    needed = stored(texts.join(ids, "doc_id"), "pair-texts")
+    needed = stored(texts.join(ids.hint("merge"), "doc_id"), "pair-texts")
     text_of = lambda name: needed.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
     return (pairs.join(text_of("member"), "member").join(text_of("centre"), "centre")
             .select("centre", "member", "centre_text", "member_text")
