@@ -24,14 +24,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxlake.llm.store import small_batches
 from rxlake.llm.word_hashes import batches, distinct_runs, put_together
 
 GPT_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MEMORY_WORDS = 1_000_000  # words remembered by a worker process
-QUERY_WORDS = 100_000  # words contracted by one query
-BATCH_BYTES = 16_000_000  # text encoded at a time
-BATCH_TOKENS = 6_000_000  # ids decoded at a time
+MEMORY_WORDS = 500_000  # words remembered by a worker process
+QUERY_WORDS = 20_000  # words contracted by one query
+BATCH_BYTES = 8_000_000  # text encoded at a time
+BATCH_TOKENS = 3_000_000  # ids decoded at a time
 
 # A merge is kept as one number, rank and then position, so the least of a word is its
 # leftmost pair of lowest rank. A round applies the last round's merges and finds new
@@ -60,7 +61,7 @@ SELECT string_agg(piece, '' ORDER BY place) AS text FROM tokens JOIN vocabulary
 
 
 def _connect() -> duckdb.DuckDBPyConnection:
-    return duckdb.connect(config={"threads": 1, "memory_limit": "600MB"})
+    return duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
 
 
 class Codec:
@@ -79,6 +80,7 @@ class Codec:
         self.opens_word = np.zeros(max(ranks.values()) + 1, dtype=bool)
         self.opens_word[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
         self.encoded: dict[bytes, bytes] = {}
+        self.decoded: dict[bytes, bytes] = {}
 
     def _load(self, name: str, **columns: list) -> None:
         rows = pa.table(columns)
@@ -145,12 +147,18 @@ class Codec:
         opens[bounds[:-1][bounds[:-1] < len(ids)]] = True
         starts = np.flatnonzero(opens)
         first, order = distinct_runs(ids, starts)
-        lengths = (np.append(starts[1:], len(ids)) - starts)[first]
-        at = np.repeat(starts[first] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-        joined = self._query(_JOIN_BYTES, "tokens", word=np.repeat(np.arange(len(first)), lengths),
-                             place=np.arange(len(at)), token=ids[at])
-        return put_together([text.encode("latin-1") for text in joined.column(0).to_pylist()], np.uint8, order,
-                             np.searchsorted(starts, bounds))
+        ends = np.append(starts[1:], len(ids))
+        packed = ids.astype(np.int32).tobytes()
+        words = [packed[a:b] for a, b in zip((4 * starts[first]).tolist(), (4 * ends[first]).tolist())]
+        if len(self.decoded) > MEMORY_WORDS // 2:
+            self.decoded.clear()
+        new = [word for word in words if word not in self.decoded]
+        if new:
+            lengths = [len(word) // 4 for word in new]
+            joined = self._query(_JOIN_BYTES, "tokens", word=np.repeat(np.arange(len(new)), lengths),
+                                 place=np.arange(sum(lengths)), token=np.frombuffer(b"".join(new), dtype=np.int32))
+            self.decoded.update((word, text.encode("latin-1")) for word, text in zip(new, joined.column(0).to_pylist()))
+        return put_together([self.decoded[word] for word in words], np.uint8, order, np.searchsorted(starts, bounds))
 
 
 def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -198,7 +206,7 @@ def encode(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: st
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
                 yield pa.RecordBatch.from_arrays([batch.column(0)[part], lists], ["doc_id", "ids"])
 
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    rows = small_batches(docs).select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
 
@@ -220,5 +228,5 @@ def decode(encoded: DataFrame, rank_path: str, pattern: str = GPT_SPLIT) -> Data
                                                                         pa.py_buffer(data)])
                 yield pa.RecordBatch.from_arrays([batch.column(0)[part], lists, texts], ["doc_id", "ids", "decoded"])
 
-    rows = encoded.select("doc_id", "ids")
+    rows = small_batches(encoded).select("doc_id", "ids")
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded binary")

@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxlake.llm.store import stored
+from rxlake.llm.store import small_batches, stored
 from rxlake.llm.word_hashes import batches, find_words, hash_words
 
 COMMON_WORDS = 1 << 17
@@ -149,7 +149,7 @@ def score_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_c
     with open(model_path, "rb") as file:
         model = file.read()
     held_out = F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 1, F.lit(False))
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), held_out.alias("held_out"))
+    docs = small_batches(docs).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), held_out.alias("held_out"))
     words = stored(word_table(docs), "words")
     n_ends = docs.where("not held_out").count()
     sums = words.agg(F.coalesce(F.sum("n_train"), F.lit(0)), F.count_if(F.col("n_train") > 0)).first()

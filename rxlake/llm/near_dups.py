@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from rxlake.llm.components import connected_components
-from rxlake.llm.store import stored
+from rxlake.llm.store import small_batches, stored
 from rxlake.llm.word_hashes import U64, coefficients, mix, shingle_sets
 
 # 40 bands of 6 minima: two sets with similarity 0.8 share no band with
@@ -230,7 +230,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     set, has a NULL group if there is none, and is kept only in that case. An empty
     table gives an empty result.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = small_batches(docs).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sketches = stored(texts.mapInArrow(_sketcher(shingle), SKETCH), "sketches")
     same_set = ["n_shingles", "set_a", "set_b"]
     sets = sketches.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("lead"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rxlake.llm.store import stored
+from rxlake.llm.store import small_batches, stored
 from rxlake.llm.word_hashes import batches, distinct_runs, put_together
 
 BLOCK_IDS = 1 << 16
-BATCH_BYTES = 16_000_000
-MEMORY_WORDS = 1_000_000
+BATCH_BYTES = 8_000_000
+MEMORY_WORDS = 1_500_000
 BLOCK = ("part int, block int, first_doc long, last_doc long, start long, n_ids long, bits int, "
          "doc_ids array<long>, offsets array<long>, packed binary")
 
@@ -70,7 +71,7 @@ class _Words:
         for i in range(0, len(new), 10_000):
             part = new[i:i + 10_000]
             encodings = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
-            self.known.update((word, np.array(e.ids, dtype=np.int32).tobytes()) for word, e in zip(part, encodings))
+            self.known.update((word, array("i", e.ids).tobytes()) for word, e in zip(part, encodings))
         return put_together([self.known[word] for word in words], np.int32, order, np.searchsorted(starts, bounds))
 
 
@@ -139,7 +140,7 @@ def write_ids(docs: DataFrame, tokenizer_path: str, path: str, id_col: str = "do
         model = file.read()
     size = Tokenizer.from_str(model).get_vocab_size(with_added_tokens=True)
     bits = max(int(size - 1).bit_length(), int(end_id).bit_length())
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = small_batches(docs).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     encoded = stored(_encode(texts, model, bits, end_id), "encoded")
     order = ["doc_id", "n_ids", "packed"]
     encoded.repartitionByRange("doc_id").sortWithinPartitions(*order).mapInArrow(_blocks(bits), BLOCK).write.parquet(path)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlake.llm.bpe import GPT_SPLIT
+from rxlake.llm.store import small_batches
 
 KEYS = ["source", "lang", "tokenizer"]
 COUNTED = "doc_id long, source string, lang string, tokenizer string, n_tokens long"
@@ -51,7 +52,7 @@ def count_tokens(docs: DataFrame, rank_path: str, tokenizer: str) -> DataFrame:
                 [batch.column(0), batch.column(2), batch.column(3), pa.array([tokenizer] * len(counts), pa.string()),
                  pa.array(counts, pa.int64())], names=["doc_id", *KEYS, "n_tokens"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text", "source", "lang").mapInArrow(run, COUNTED)
+    return small_batches(docs).select(F.col("doc_id").cast("long"), "text", "source", "lang").mapInArrow(run, COUNTED)
 
 
 def inserted(counted: DataFrame) -> DataFrame:
