@@ -10,6 +10,7 @@ them; the least and greatest document id of a block let a reader skip the others
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -26,7 +27,7 @@ from rxlake.llm.word_hashes import batches, distinct_runs, put_together
 
 BLOCK_IDS = 1 << 16
 BATCH_BYTES = 8_000_000
-MEMORY_WORDS = 1_500_000
+MEMORY_WORDS = 1_000_000
 BLOCK = ("part int, block int, first_doc long, last_doc long, start long, n_ids long, bits int, "
          "doc_ids array<long>, offsets array<long>, packed binary")
 
@@ -53,9 +54,15 @@ class _Words:
     def __init__(self, model: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.known = Tokenizer.from_str(model), {}
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.ignores_case = all(ids(c) == ids(c.lower()) for c in string.ascii_uppercase)
+        self.added = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         joined = b"".join(texts)
+        if self.ignores_case:  # then fewer words differ; strings of added tokens keep their case
+            lower = joined.lower()
+            joined = joined if any(token in lower for token in self.added) else lower
         data = np.frombuffer(joined, dtype=np.uint8)
         bounds = np.concatenate([[0], np.cumsum([len(t) for t in texts], dtype=np.int64)])
         space = (data == 32) | (data - np.uint8(9) < 5)
@@ -147,11 +154,14 @@ def write_ids(docs: DataFrame, tokenizer_path: str, path: str, id_col: str = "do
 
 
 def _with_start(blocks: DataFrame) -> DataFrame:
-    """Make ``start`` count the ids of all earlier files too. The window runs over files."""
+    """Make ``start`` count the ids of all earlier files too.
+
+    The window runs over files, and their sums, one for each file, go to every task.
+    """
     earlier = Window.partitionBy(F.lit(0)).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     files = blocks.groupBy("part").agg(F.sum("n_ids").alias("n")).select(
         "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    return blocks.join(files, "part").withColumn("start", F.col("start") + F.col("before")).drop("before")
+    return blocks.join(F.broadcast(files), "part").withColumn("start", F.col("start") + F.col("before")).drop("before")
 
 
 def read_ids(spark: SparkSession, path: str, doc_ids: list[int] | None = None) -> DataFrame:
