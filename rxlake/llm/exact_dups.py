@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from rxlake.llm.store import stored
 
 BUCKET_RECORDS = 100_000
-MAX_DEPTH = 20
 
 
 # White space other than one lone space. Most texts hold little of it.
@@ -31,21 +30,25 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), UNEVEN_SPACE, " ")
 
 
-def directory(records: DataFrame, capacity: int = BUCKET_RECORDS) -> DataFrame:
-    """Map each prefix of 20 bits of the column ``key`` to its bucket's ``depth`` and first prefix, ``bucket``.
+def directory(records: DataFrame, capacity: int, bits: int) -> DataFrame:
+    """Map each prefix of ``bits`` bits of the column ``key`` to its bucket's ``depth`` and first prefix, ``bucket``.
 
     A bucket is the shortest prefix with ``capacity`` records at most. That is where
-    splitting overfull buckets bit by bit ends. The directory has a million rows at most.
+    splitting overfull buckets bit by bit ends.
     """
-    cells = stored(records.groupBy(F.shiftrightunsigned("key", 64 - MAX_DEPTH).alias("cell"))
-                   .agg(F.count("*").alias("n")), "cells")
-    prefixes = cells.select("cell", "n", F.explode(F.sequence(F.lit(0), F.lit(MAX_DEPTH))).alias("depth")).select(
-        "cell", "n", "depth", F.expr(f"shiftright(cell, {MAX_DEPTH} - depth)").alias("prefix"))
-    fitting = (prefixes.groupBy("depth", "prefix").agg(F.sum("n").alias("records"))
-               .where((F.col("records") <= capacity) | (F.col("depth") == MAX_DEPTH)))
-    depths = prefixes.join(fitting, ["depth", "prefix"]).groupBy("cell").agg(F.min("depth").alias("depth"))
-    return depths.select("cell", "depth", F.expr(
-        f"shiftleft(shiftright(cell, {MAX_DEPTH} - depth), {MAX_DEPTH} - depth)").alias("bucket"))
+    cells = stored(records.groupBy(_cell(bits).alias("cell")).agg(F.count("*").alias("n")), "cells")
+    start = lambda depth: F.expr(f"shiftleft(shiftright(cell, {bits} - {depth}), {bits} - {depth})")
+    prefixes = cells.select("cell", "n", F.explode(F.sequence(F.lit(0), F.lit(bits))).alias("depth")).select(
+        "cell", "n", "depth", start("depth").alias("bucket"))
+    fitting = (prefixes.groupBy("depth", "bucket").agg(F.sum("n").alias("records"))
+               .where((F.col("records") <= capacity) | (F.col("depth") == bits)))
+    return (prefixes.join(fitting, ["depth", "bucket"]).groupBy("cell")
+            .agg(F.min("depth").alias("depth")).select("cell", "depth", start("depth").alias("bucket")))
+
+
+def _cell(bits: int) -> Column:
+    """The first ``bits`` bits of the column ``key``."""
+    return F.shiftrightunsigned("key", 64 - bits)
 
 
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -62,8 +65,9 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     records = stored(chained.select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"),
                      "text-records")
-    cell = F.shiftrightunsigned("key", 64 - MAX_DEPTH)
-    owned = (records.withColumn("cell", cell).join(directory(records, capacity), "cell").drop("cell")
+    # Hashes spread evenly, so buckets fit at about this depth less 3.
+    bits = (records.count() // capacity).bit_length() + 3
+    owned = (records.withColumn("cell", _cell(bits)).join(directory(records, capacity, bits), "cell").drop("cell")
              .repartitionByRange("bucket", "key").sortWithinPartitions("bucket", "key"))
     return stored(owned, "text-index")
 

@@ -37,10 +37,13 @@ def spread_labels(cells: DataFrame, shards: int, quota: float) -> DataFrame:
 
     ``cells`` has text, home, size and shard. No move takes a shard above ``quota`` bytes.
     """
-    by_weight = Window.partitionBy("text").orderBy(F.desc("held"), "shard")
+    # A shard that can take all copies comes before one that holds more of them but is full.
+    copies = Window.partitionBy("text")
+    by_weight = copies.orderBy(F.desc("fits"), F.desc("held"), "shard")
     for _ in range(MOST_ROUNDS):
         room = [max(0.0, quota - load) for load in _loads(cells, shards)]
         held = cells.groupBy("text", "shard").agg(F.sum("size").alias("held"))
+        held = held.withColumn("fits", F.col("held") + _at(room, "shard") >= F.sum("held").over(copies))
         wanted = held.withColumn("rank", F.row_number().over(by_weight)).where("rank = 1").select(
             "text", F.col("shard").alias("wanted"))
         movers = cells.join(wanted, "text").where("shard <> wanted").withColumn("_order", F.xxhash64("text"))
