@@ -47,6 +47,8 @@ def spread_labels(cells: DataFrame, shards: int, quota: float) -> DataFrame:
         wanted = held.withColumn("rank", F.row_number().over(by_weight)).where("rank = 1").select(
             "text", F.col("shard").alias("wanted"))
         movers = cells.join(wanted, "text").where("shard <> wanted").withColumn("_order", F.xxhash64("text"))
+        # What can't move at all must not stand in the way of others.
+        movers = movers.where(F.col("size") <= _at(room, "wanted"))
         movers = running_sum(movers, "wanted", ["_order", "text", "home"], "size", "ahead")
         moved = stored(movers.where(F.col("ahead") + F.col("size") <= _at(room, "wanted"))
                        .select("text", "home", "wanted"), "moves")
