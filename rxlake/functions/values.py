@@ -15,7 +15,7 @@ from rxlake.schema import MONEY_LIMIT
 # A text value counts as a number when it is a plain finite decimal:
 # optional sign, digits with an optional fraction, optional exponent, and no
 # surrounding white space.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 
 def _col(c: str | Column) -> Column:
@@ -48,7 +48,7 @@ def month_index(year: str | Column, month: str | Column) -> Column:
 
 def is_decimal_text(c: str | Column) -> Column:
     """True when a text value reads as a finite decimal number."""
-    return _col(c).rlike(DECIMAL_TEXT)
+    return _col(c).rlike(rf"\A{DECIMAL_TEXT}\z")
 
 
 def finite_below(c: str | Column, limit: float = MONEY_LIMIT) -> Column:

@@ -132,14 +132,15 @@ def nic_discount_by_drug_year(silver: DataFrame) -> DataFrame:
                         _ratio((F.col("total_nic") - F.col("total_cost")) * 100, F.col("total_nic")))
 
 
-def approx_practices_per_drug(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct practices per drug and month (HyperLogLog++).
+def approx_practices_per_drug(silver: DataFrame, precision: int = 14) -> DataFrame:
+    """Estimated distinct practices per drug and month (HyperLogLog).
 
     A fixed-size sketch per group replaces the exact count's extra shuffle on
-    (group, practice); ``rsd`` is the relative standard deviation.
+    (group, practice). It has up to 2^``precision`` cells; small counts are exact.
     """
     return silver.groupBy("bnf_code", "bnf_description", "year", "month").agg(
-        F.approx_count_distinct("practice_code", rsd).cast("double").alias("approx_num_practices"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("practice_code", precision)), F.lit(0))
+        .cast("double").alias("approx_num_practices"))
 
 
 def approx_cost_per_item_quantiles(silver: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -162,7 +162,8 @@ def api_records_to_silver(records: DataFrame) -> DataFrame:
     must be a whole number, ``items`` a positive whole number, and costs
     numbers ``>= 0`` below 10^12. Numbers sent as text ("5", "5.0") count.
     """
-    d38 = "decimal(38,6)"
+    # 18 digits after the point, so that rounding can't turn a value into a valid one.
+    d38 = "decimal(38,18)"
 
     def num(c: str):
         return F.when(is_decimal_text(F.col(c)), F.col(c).try_cast(d38))
@@ -178,7 +179,8 @@ def api_records_to_silver(records: DataFrame) -> DataFrame:
     limit = F.lit(MONEY_LIMIT).cast(d38)
     valid = (whole(ym) & (F.abs(ym) < F.lit(2**63 - 1).cast(d38))
              & whole(items) & (items > 0) & (items < F.lit(2**63 - 1).cast(d38))
-             & (nic >= 0) & (nic < limit) & (cost >= 0) & (cost < limit))
+             & (F.col("NIC").try_cast("double") >= 0) & (nic < limit)
+             & (F.col("ACTUAL_COST").try_cast("double") >= 0) & (cost < limit))
     kept = keyed.where(F.coalesce(valid, F.lit(False)))
     year_month = ym.cast("long")
     return kept.select(
@@ -200,7 +202,8 @@ def typed_fields(records: DataFrame) -> DataFrame:
     NULL, the bronze convention for a missing value; text fields are kept
     byte for byte.
     """
-    d38 = "decimal(38,6)"
+    # 18 digits after the point, so that rounding can't turn a value into a valid one.
+    d38 = "decimal(38,18)"
 
     def num(c: str):
         return F.when(is_decimal_text(F.col(c)), F.col(c).try_cast(d38))

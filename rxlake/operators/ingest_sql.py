@@ -85,7 +85,7 @@ SELECT run_id, field,
   CAST(count(*) FILTER (WHERE kind = 'null') AS BIGINT) AS n_null,
   CAST(count(*) FILTER (WHERE kind = 'absent') AS BIGINT) AS n_absent,
   CAST(count(*) FILTER (WHERE kind = 'string' AND numeric
-    AND NOT regexp_full_match(val, '{DECIMAL_TEXT.strip('^$')}')) AS BIGINT) AS n_unparsable_number
+    AND NOT regexp_full_match(val, '{DECIMAL_TEXT}')) AS BIGINT) AS n_unparsable_number
 FROM v GROUP BY run_id, field"""
 
 API_REQUEST_ERRORS_SQL = """WITH rep AS (
@@ -101,7 +101,7 @@ SELECT a.run_id, min(resource_id) AS resource_id, CAST(count(*) AS BIGINT) AS re
   (epoch_us(max(requested_at)) - epoch_us(min(requested_at))) / 1e6 AS duration_seconds
 FROM api_replies a LEFT JOIN rep ON a.run_id = rep.run_id GROUP BY a.run_id"""
 
-_NUM = "CASE WHEN regexp_full_match({c}, '" + DECIMAL_TEXT.strip("^$") + "') THEN TRY_CAST({c} AS DECIMAL(38,6)) END"
+_NUM = "CASE WHEN regexp_full_match({c}, '" + DECIMAL_TEXT + "') THEN TRY_CAST({c} AS DECIMAL(38,6)) END"
 
 API_RECORDS_TO_SILVER_SQL = f"""WITH b AS ({API_PAGES_TO_BRONZE_SQL}),
 f AS (

@@ -67,16 +67,23 @@ def bronze_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = cleaning.bronze_rejects(bronze(spark, tables_dir))
     path = f"{new_work_dir(spark, 'quarantine')}/rejects"
     df.write.mode("overwrite").partitionBy("reason").parquet(path)
-    return spark.read.parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 # Gold ---------------------------------------------------------------------
 
+def _own_database(spark: SparkSession, layout: Layout) -> str:
+    """A catalog database for one run, so that published tables stay as they are."""
+    name = layout.root.rsplit("/", 1)[-1].replace("-", "_")
+    tables.ensure_database(spark, name, layout.catalog)
+    return name
+
+
 def _stored_gold(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     layout = Layout(new_work_dir(spark, name))
     write_silver(bronze(spark, tables_dir), layout.silver)
     stored = tables.read_periods(spark, layout.silver)
-    return spark.table(build_gold(spark, stored, layout, names=(name,))[name])
+    return spark.table(build_gold(spark, stored, layout, _own_database(spark, layout), names=(name,))[name])
 
 
 def gold_practice_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +103,7 @@ def gold_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = Layout(new_work_dir(spark, "consistency"))
     write_silver(bronze(spark, tables_dir), layout.silver)
     s = tables.read_periods(spark, layout.silver)
-    names = build_gold(spark, s, layout)
+    names = build_gold(spark, s, layout, _own_database(spark, layout))
     return summaries.gold_consistency_check(
         s, spark.table(names["practice_summary"]), spark.table(names["drug_summary"]),
         spark.table(names["regional_trend"]))
@@ -106,7 +113,8 @@ def register_gold_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds and registers gold, then lists each table's visible partitions."""
     layout = Layout(new_work_dir(spark, "gold"))
     write_silver(bronze(spark, tables_dir), layout.silver)
-    names = build_gold(spark, tables.read_periods(spark, layout.silver), layout)
+    names = build_gold(spark, tables.read_periods(spark, layout.silver), layout,
+                       _own_database(spark, layout))
     from pyspark.sql import functions as F
 
     parts = [tables.table_partitions(spark, full).select(F.lit(name).alias("table_name"), "*")
@@ -180,7 +188,8 @@ def report_csv_export(spark: SparkSession, tables_dir: str, report: str = "top_d
     """
     layout = Layout(new_work_dir(spark, "report"))
     write_silver(bronze(spark, tables_dir), layout.silver)
-    names = build_gold(spark, tables.read_periods(spark, layout.silver), layout)
+    names = build_gold(spark, tables.read_periods(spark, layout.silver), layout,
+                       _own_database(spark, layout))
     source, fn = reports.REPORTS[report]
     result = fn(spark.table(names[source]), **params)
     run = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")

@@ -88,7 +88,8 @@ class PeriodRebuild:
         # The touched periods are a handful of (year, month) pairs, bounded by
         # the calendar, so they are collected to drive the rebuild.
         touched = [tuple(r) for r in
-                   spark.read.parquet(staged_batch).select("year", "month").distinct().collect()]
+                   spark.read.schema(rows.schema).parquet(staged_batch)
+                   .select("year", "month").distinct().collect()]
         if touched:
             self.rebuild(spark, touched)
 
@@ -186,7 +187,8 @@ def stream_bronze_quarantine(spark: SparkSession, landing: str, schema: T.Struct
     path = f"{layout.root}/quarantine"
     run_until_caught_up(out.writeStream.format("parquet").option("path", path)
                         .partitionBy("reason"), f"{layout.checkpoints}/quarantine")
-    return spark.read.parquet(path).select("resource_id", "batch_num", *RECORD_COLUMNS, "reason")
+    return spark.read.schema(out.schema).parquet(path).select(
+        "resource_id", "batch_num", *RECORD_COLUMNS, "reason")
 
 
 def stream_resource_arrival_monitor(spark: SparkSession, landing: str, schema: T.StructType,

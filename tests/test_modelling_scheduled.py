@@ -21,14 +21,14 @@ def test_forecast_matches_least_squares(spark):
             rows.append((region, y, m, base + slope * i + (50.0 if m == 12 else 0.0) + (i % 5)))
     df = spark.createDataFrame(rows, "regional_office_name string, year int, month int,"
                                " total_cost double")
-    got = modelling.monthly_cost_forecast(df, horizon=3, window=24).collect()
+    got = modelling.monthly_cost_forecast(df, horizon=3).collect()
     assert len(got) == 9
     for region in ("North", "South", None):
         series = [r for r in rows if region is None or r[0] == region]
         by_t = {}
         for _, y, m, c in series:
             by_t[y * 12 + m - 1] = by_t.get(y * 12 + m - 1, 0.0) + c
-        ts = sorted(by_t)[-24:]
+        ts = sorted(by_t)
         x = np.array(ts, dtype=float) - ts[-1]
         yv = np.array([by_t[t] for t in ts])
         slope, intercept = np.polyfit(x, yv, 1)
