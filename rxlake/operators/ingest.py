@@ -9,13 +9,15 @@ predecessor was not received. Those boundary tests are anti-joins on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rxlake.functions.values import is_decimal_text, period_month, period_year
-from rxlake.schema import API_FIELDS, API_NUMERIC_FIELDS, MONEY, MONEY_LIMIT
+from rxlake.schema import API_FIELDS, API_NUMERIC_FIELDS, BRONZE_TYPES, MONEY, MONEY_LIMIT
 from rxlake.sources import api
 from rxlake.sources.bronze import write_layout
+from rxlake.sources.paged_api import paged_api_scan
 
 
 def received_ids(replies: DataFrame) -> DataFrame:
@@ -198,23 +200,26 @@ def api_records_to_silver(records: DataFrame) -> DataFrame:
 def typed_fields(records: DataFrame) -> DataFrame:
     """API text fields converted to the bronze table's column types.
 
-    A value that does not read as a number of the column's type is stored as
-    NULL, the bronze convention for a missing value; text fields are kept
-    byte for byte.
+    Records whose ``NIC`` or ``ACTUAL_COST`` is text that isn't a number are
+    left out: a numeric column could only hold NULL for it, which the cleaning
+    reads as a cost of 0. In other columns such a value becomes NULL; the
+    cleaning then drops records without a period or with no items. Text fields
+    are kept byte for byte.
     """
-    # 18 digits after the point, so that rounding can't turn a value into a valid one.
-    d38 = "decimal(38,18)"
-
-    def num(c: str):
-        return F.when(is_decimal_text(F.col(c)), F.col(c).try_cast(d38))
+    def number(c: str):
+        return F.when(is_decimal_text(F.col(c)), F.col(c).try_cast("double"))
 
     def whole(c: str):
-        v = num(c)
+        # 18 digits after the point, so that rounding can't turn a value into a whole one.
+        v = F.when(is_decimal_text(F.col(c)), F.col(c).try_cast("decimal(38,18)"))
         return F.when(v == F.floor(v), v.try_cast("long"))
 
-    out = {"YEAR_MONTH": whole("YEAR_MONTH"), "ITEMS": whole("ITEMS"),
-           "NIC": num("NIC").cast("double"), "ACTUAL_COST": num("ACTUAL_COST").cast("double")}
-    return records.withColumns(out)
+    readable = F.lit(True)
+    for c in ("NIC", "ACTUAL_COST"):
+        readable = readable & (F.col(c).isNull() | is_decimal_text(F.col(c)))
+    convert = {T.LongType(): whole, T.DoubleType(): number}
+    return records.where(readable).withColumns(
+        {c: convert[BRONZE_TYPES[c]](c) for c in records.columns if BRONZE_TYPES.get(c) in convert})
 
 
 def write_complete_runs(replies: DataFrame, bronze_root: str, *, typed: bool = False,
@@ -233,13 +238,22 @@ def write_complete_runs(replies: DataFrame, bronze_root: str, *, typed: bool = F
         cov = cov.join(releases.select("resource_id"), "resource_id", "left_semi")
     latest = cov.groupBy("resource_id").agg(F.max("run_id").alias("run_id"))
     pages = api.counted_pages(replies).join(latest.select("run_id"), "run_id", "left_semi")
-    rec = api.page_records(pages, kinds=True)
+    rec = api.page_records(api.numbered_pages(pages), keep=("batch_num", "requested_at"))
     if typed:
         rec = typed_fields(rec)
-    rows = rec.select(
-        "resource_id",
-        F.dense_rank().over(Window.partitionBy("run_id").orderBy("req_offset")).cast("int")
-        .alias("batch_num"),
-        F.col("requested_at").alias("file_written_at"),
-        *API_FIELDS)
-    write_layout(rows, bronze_root)
+    write_layout(rec.select("resource_id", "batch_num", F.col("requested_at").alias("file_written_at"),
+                            *API_FIELDS), bronze_root)
+
+
+def fetch_release(spark: SparkSession, base_url: str, resource_id: str, bronze_root: str,
+                  **options: str) -> None:
+    """Fetch one release from the paged record API and store it as its bronze directory.
+
+    Every field that the API sends is stored, known ones in the bronze table's
+    types. A file is one page. ``options`` are those of ``paged_api_scan``. A
+    failed fetch leaves the directory as it was.
+    """
+    fetched = paged_api_scan(spark, base_url, resource_id, **options)
+    pages = fetched.withColumn("batch_num", F.spark_partition_id() + 1)
+    write_layout(typed_fields(pages).drop("record_id").withColumns(
+        {"resource_id": F.lit(resource_id), "file_written_at": F.current_timestamp()}), bronze_root)

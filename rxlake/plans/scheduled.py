@@ -23,7 +23,10 @@ from pyspark.sql import functions as F
 from rxlake.operators import audits, ingest
 from rxlake.plans.refresh import Layout, refresh_releases
 from rxlake.schema import SOURCE_LABEL
+from rxlake.session import new_work_dir
+from rxlake.sources import api
 from rxlake.sources.bronze import scan_layout
+from rxlake.sources.tables import materialize
 
 
 def run_plan(resources: DataFrame, bronze: DataFrame, replies: DataFrame) -> DataFrame:
@@ -49,6 +52,8 @@ def monthly_scheduled_run(spark: SparkSession, resources: DataFrame, replies: Da
                           source: str = SOURCE_LABEL, at: _dt.datetime | None = None) -> DataFrame:
     """Run the monthly cycle; return the plan with what was ingested."""
     bronze = scan_layout(spark, layout.bronze)
+    # Several steps read the log's pages; decode them once.
+    replies = materialize(api.with_pages(replies), f"{new_work_dir(spark, 'replies')}/decoded")
     planned = run_plan(resources, bronze, replies)
     plan = spark.createDataFrame(planned.collect(), planned.schema)
     ingest.write_complete_runs(replies, layout.bronze, typed=True,

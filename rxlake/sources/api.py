@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rxlake.functions.joins import join_keys
 from rxlake.schema import API_FIELDS
 
 # The decoder runs in Python workers; ship this module's code with the UDF
@@ -53,8 +54,11 @@ def _as_long(v) -> int | None:
         return None
 
 
-def decode_body(body: str | None) -> dict | None:
-    """One reply body as ``{"total", "records"}``; None when it is not a result."""
+def decode_body(body: str | None, fields: tuple[str, ...] | None = API_FIELDS) -> dict | None:
+    """One reply body as ``{"total", "records"}``; None when it is not a result.
+
+    Records carry the given ``fields``, or with None every field they hold.
+    """
     if body is None:
         return None
     try:
@@ -73,7 +77,7 @@ def decode_body(body: str | None) -> dict | None:
         if not isinstance(r, dict):
             continue
         row = {"record_id": _as_long(r.get("_id"))}
-        for f in API_FIELDS:
+        for f in (k for k in r if k != "_id") if fields is None else fields:
             if f not in r:
                 row[f], row[f + "__kind"] = None, ABSENT
             else:
@@ -141,16 +145,30 @@ def counted_pages(replies: DataFrame) -> DataFrame:
             .where(F.col("_n") == 1).drop("_n"))
 
 
-def page_records(pages: DataFrame, kinds: bool = False) -> DataFrame:
-    """One row per record of the given decoded pages, fields as text."""
-    rec = pages.select("run_id", "resource_id", "request_id", "req_offset", "requested_at",
+def numbered_pages(pages: DataFrame) -> DataFrame:
+    """Add ``batch_num``: the place of each counted page in its run, from 1, by offset.
+
+    Only run and offset are sorted; the pages themselves join their numbers.
+    """
+    by_offset = Window.partitionBy("run_id").orderBy("req_offset")
+    numbers = pages.select("run_id", "req_offset").withColumn(
+        "batch_num", F.row_number().over(by_offset).cast("int"))
+    return join_keys(pages, numbers, ["run_id", "req_offset"])
+
+
+def page_records(pages: DataFrame, kinds: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per record of the given decoded pages, fields as text.
+
+    ``keep`` names further columns of the pages to repeat on their records.
+    """
+    rec = pages.select("run_id", "resource_id", "request_id", "req_offset", "requested_at", *keep,
                        F.explode("page.records").alias("r"))
     cols = ["run_id", "resource_id", F.col("r.record_id").alias("record_id")]
     cols += [F.col(f"r.{f}").alias(f) for f in API_FIELDS]
     if kinds:
         cols += [F.col(f"r.{f}__kind").alias(f"{f}__kind") for f in API_FIELDS]
         cols += ["request_id", "req_offset", "requested_at"]
-    return rec.select(*cols)
+    return rec.select(*cols, *keep)
 
 
 def api_records(replies: DataFrame) -> DataFrame:

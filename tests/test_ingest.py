@@ -4,7 +4,7 @@ import json
 import pytest
 
 from compare import assert_matches_sql, data_dir
-from rxlake.operators import ingest
+from rxlake.operators import cleaning, ingest
 from rxlake.operators import ingest_sql as q
 from rxlake.sources import api
 
@@ -99,6 +99,29 @@ def test_complete_runs_written_as_text_bronze(spark, scratch):
     assert spark.read.parquet(f"{scratch}/bronze").count() == 15
 
 
+def test_pages_are_numbered_before_their_records_are_unpacked(spark):
+    r = _log(spark, [(10, [11, 12], 200), (0, [1, 2, 3], 200), (20, [], 200), (30, [31], 200)], total=31)
+    pages = api.numbered_pages(api.counted_pages(r))
+    rows = api.page_records(pages, keep=("batch_num",)).collect()
+    assert {x.record_id: x.batch_num for x in rows} == {1: 1, 2: 1, 3: 1, 11: 2, 12: 2, 31: 4}
+
+
+def test_unreadable_values_are_not_stored_as_missing(spark):
+    # Made-up values; each differs from a valid record in one field.
+    good = {"YEAR_MONTH": "202506", "ITEMS": "5", "NIC": "1.5", "ACTUAL_COST": "2"}
+    odd = [{"NIC": "n/a"}, {"ACTUAL_COST": "n/a"}, {"NIC": "-1e-07"}, {"NIC": "-1e-30"}, {"NIC": "1e30"},
+           {"ITEMS": "1.0000001"}, {"ITEMS": "5\n"}, {"NIC": "5\n"}, {"YEAR_MONTH": "n/a"}]
+    rows = [{**good, **o, "record_id": i, "run_id": 1, "resource_id": "EPD_202506"}
+            for i, o in enumerate([{}, {"NIC": None}, *odd])]
+    fields = [f for f in api.API_FIELDS if f not in good]
+    df = spark.createDataFrame(rows, "record_id long, run_id long, resource_id string, YEAR_MONTH string,"
+                               " ITEMS string, NIC string, ACTUAL_COST string").selectExpr(
+        "*", *[f"string(record_id) AS {f}" for f in fields])
+    for silver in (ingest.api_records_to_silver(df),
+                   cleaning.bronze_to_silver(ingest.typed_fields(df).drop("record_id", "run_id"))):
+        assert sorted((r.bnf_code, r.items, float(r.nic)) for r in silver.collect()) == [("0", 5, 1.5), ("1", 5, 0.0)]
+
+
 def test_gap_pairing_across_blocks(spark):
     # Gap boundaries of two made-up runs, paired with a tiny block size.
     starts = spark.createDataFrame([(1, 3, 0), (1, 9, 0), (1, 40, 0), (2, 1, 0)],
