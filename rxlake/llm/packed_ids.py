@@ -28,18 +28,23 @@ from rxlake.llm.word_hashes import batches, distinct_runs, put_together
 BLOCK_IDS = 1 << 16
 BATCH_BYTES = 8_000_000
 MEMORY_WORDS = 1_000_000
+WHOLE_BYTES = {8: "<u1", 16: "<u2", 32: "<u4"}  # widths that numpy packs by itself
 BLOCK = ("part int, block int, first_doc long, last_doc long, start long, n_ids long, bits int, "
          "doc_ids array<long>, offsets array<long>, packed binary")
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Store each id in ``bits`` bits, lowest first."""
+    if bits in WHOLE_BYTES:
+        return ids.astype(WHOLE_BYTES[bits]).tobytes()
     each = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
     return np.packbits(each[:, :bits], bitorder="little").tobytes()
 
 
 def unpack(packed: bytes, bits: int, begin: int, end: int) -> np.ndarray:
     """Ids ``begin`` to ``end`` (exclusive); reads only the bytes that hold them."""
+    if bits in WHOLE_BYTES:
+        return np.frombuffer(packed, dtype=WHOLE_BYTES[bits])[begin:end].astype("<u4")
     first = begin * bits // 8
     data = np.frombuffer(packed, dtype=np.uint8)[first:(end * bits + 7) // 8]
     skip = begin * bits - 8 * first
@@ -60,13 +65,17 @@ class _Words:
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         joined = b"".join(texts)
-        if self.ignores_case:  # then fewer words differ; strings of added tokens keep their case
-            lower = joined.lower()
-            joined = joined if any(token in lower for token in self.added) else lower
+        lower = joined.lower()
+        plain = not any(token in lower for token in self.added)  # else these stay as they are
+        if plain and self.ignores_case:  # then fewer words differ
+            joined = lower
         data = np.frombuffer(joined, dtype=np.uint8)
         bounds = np.concatenate([[0], np.cumsum([len(t) for t in texts], dtype=np.int64)])
         space = (data == 32) | (data - np.uint8(9) < 5)
         opens = np.concatenate([[True], space[:-1] & ~space[1:]])[:len(data)]
+        if plain:  # a sign after a letter begins a word of its own, so "end" and "end," share one
+            letter = (data | 32) - np.uint8(97) < 26
+            opens[1:] |= letter[:-1] & ~letter[1:] & ~space[1:] & (data[1:] < 128)
         opens[bounds[:-1][bounds[:-1] < len(data)]] = True
         starts = np.flatnonzero(opens)
         first, order = distinct_runs(data, starts)
@@ -137,8 +146,8 @@ def write_ids(docs: DataFrame, tokenizer_path: str, path: str, id_col: str = "do
               end_id: int = 1) -> None:
     """Encode texts and write their ids to ``path``, a new folder, in ascending order of document id.
 
-    ``tokenizer_path`` is a tokenizer file that drops white space, so words can be encoded
-    separately. No special tokens are added but ``end_id`` after each document. NULL and
+    ``tokenizer_path`` is a tokenizer file that drops white space and never joins letters
+    with signs after them, so words can be encoded separately. No special tokens are added but ``end_id`` after each document. NULL and
     empty texts have that id only. Rows without an id come first. Rows that share an id
     lie side by side, in order of length and content. A document is never divided
     between blocks.
