@@ -56,9 +56,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, with a digest of what they decode to."""
+    """Token ids of each document, with a digest of what they decode to.
+
+    The ids are stored before decoding, so that a task has one Python worker at a time.
+    """
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    decoded = bpe.decode(bpe.encode(docs, ranks), ranks)
+    decoded = bpe.decode(stored(bpe.encode(docs, ranks), "token-ids"), ranks)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
