@@ -12,9 +12,12 @@ Two shapes carry the same rows:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxlake.functions.names import normalise_name
 from rxlake.schema import BRONZE_RECORD_COLUMNS, BRONZE_TYPES, FILE_COLUMNS, RELEASE_PREFIX
 from rxlake.sources.tables import qualified
 
@@ -42,19 +45,21 @@ def conform_records(df: DataFrame) -> DataFrame:
     """Give bronze the full record schema: missing known columns read as NULL.
 
     Known record columns come first in feed order; unknown columns pass
-    through after them, so an open schema keeps its extra columns.
+    through after them, so an open schema keeps its extra columns. Headers are
+    compared by their normalised names, so ``Year Month`` is ``YEAR_MONTH``.
     """
-    present = set(df.columns)
-    known = [
-        (F.col(c) if c in present else F.lit(None).cast(BRONZE_TYPES[c])).alias(c)
-        for c in BRONZE_RECORD_COLUMNS
-    ]
-    files = [F.col(c) for c in FILE_COLUMNS if c in present]
-    extra = [F.col(c) for c in df.columns if c not in BRONZE_RECORD_COLUMNS and c not in FILE_COLUMNS]
+    def column(c: str) -> Column:
+        return F.col("`" + c.replace("`", "``") + "`")
+
+    spelled = {normalise_name(c): c for c in reversed(df.columns)}
+    found = {c: c if c in df.columns else spelled.get(c.lower()) for c in BRONZE_RECORD_COLUMNS}
+    known = [(column(raw) if raw else F.lit(None).cast(BRONZE_TYPES[c])).alias(c) for c, raw in found.items()]
+    files = [F.col(c) for c in FILE_COLUMNS if c in df.columns]
+    extra = [column(c) for c in df.columns if c not in found.values() and c not in FILE_COLUMNS]
     return df.select(*files, *known, *extra)
 
 
-def write_layout(bronze: DataFrame, root: str, *, keep_empty_columns: bool = True) -> None:
+def write_layout(bronze: DataFrame, root: str) -> None:
     """Write bronze rows into the release layout under ``root``.
 
     Each release directory present in ``bronze`` is replaced whole (dynamic
@@ -88,6 +93,28 @@ def scan_layout(spark: SparkSession, root: str, pattern: str = RELEASE_PREFIX +
     )
 
 
+def scan_folders(spark: SparkSession, root: str, pattern: str = RELEASE_PREFIX + "*") -> DataFrame:
+    """Read plain release folders, ``<root>/<release>/batch_<n>.parquet``, as one bronze table.
+
+    Each release may spell its headers in its own way and lack columns. A
+    column that is whole in one release and fractional in another reads as
+    DOUBLE; the period always reads as a whole number. The files of one release
+    must agree on their types. One row for each release comes to the driver.
+    """
+    files = spark.read.format("binaryFile").load(f"{root}/{pattern}")
+    folders = files.select(F.regexp_replace("path", "/[^/]*$", "").alias("folder")).distinct().orderBy("folder")
+    releases_read = []
+    for row in folders.collect():
+        records = spark.read.option("mergeSchema", "true").parquet(row["folder"])
+        number = F.regexp_extract("_metadata.file_name", r"([0-9]+)\.parquet$", 1)
+        releases_read.append(conform_records(records.withColumns({
+            "resource_id": F.lit(row["folder"].rsplit("/", 1)[-1]),
+            "batch_num": number.try_cast("int"),
+            "file_written_at": F.col("_metadata.file_modification_time"),
+        })).withColumn("YEAR_MONTH", F.col("YEAR_MONTH").cast("long")))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), releases_read)
+
+
 def glob_to_like(pattern: str) -> str:
     """SQL LIKE pattern for a directory glob such as ``EPD_*``."""
     return pattern.replace("\\", "\\\\").replace("%", "\\%").replace("_", "\\_") \
