@@ -9,6 +9,7 @@ them; the least and greatest document id of a block let a reader skip the others
 
 from __future__ import annotations
 
+import json
 import os
 import string
 import zlib
@@ -61,8 +62,23 @@ class _Words:
         self.tokenizer, self.known = Tokenizer.from_str(model), {}
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.ignores_case = all(ids(c) == ids(c.lower()) for c in string.ascii_uppercase)
+        suffix = json.loads(model)["model"].get("end_of_word_suffix")
+        vocab = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends_word = np.zeros(max(vocab.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocab.items() if suffix and token.endswith(suffix)]] = True
         self.added = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
+    def _learn_together(self, words: list[bytes]) -> list[bytes]:
+        """Encode words of letters as one text, which takes half the time; return them if their ids can't be told apart."""
+        text = self.tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0]
+        ids = np.array(text.ids, dtype=np.int32)
+        ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+        if len(ends) != len(words):
+            return words
+        packed = ids.tobytes()
+        self.known.update((word, packed[a:b]) for word, a, b in zip(words, [0, *ends], ends))
+        return []
+
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         joined = b"".join(texts)
         lower = joined.lower()
@@ -72,7 +88,7 @@ class _Words:
         data = np.frombuffer(joined, dtype=np.uint8)
         bounds = np.concatenate([[0], np.cumsum([len(t) for t in texts], dtype=np.int64)])
         space = (data == 32) | (data - np.uint8(9) < 5)
-        opens = np.concatenate([[True], space[:-1] & ~space[1:]])[:len(data)]
+        opens = np.concatenate([[True], ~space[:-1] & space[1:]])[:len(data)]  # white space goes with what follows it
         if plain:  # a sign after a letter begins a word of its own, so "end" and "end," share one
             letter = (data | 32) - np.uint8(97) < 26
             opens[1:] |= letter[:-1] & ~letter[1:] & ~space[1:] & (data[1:] < 128)
@@ -83,9 +99,14 @@ class _Words:
         words = [joined[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
         if len(self.known) > MEMORY_WORDS:
             self.known.clear()
-        new = [word for word in words if word not in self.known]
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
+        signs, letters = [], []
+        for word in words:
+            if word not in self.known:
+                (letters if word.decode().strip().isalpha() else signs).append(word)
+        for i in range(0, len(letters), 1000):
+            signs += self._learn_together(letters[i:i + 1000])
+        for i in range(0, len(signs), 10_000):
+            part = signs[i:i + 10_000]
             encodings = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
             self.known.update((word, array("i", e.ids).tobytes()) for word, e in zip(part, encodings))
         return put_together([self.known[word] for word in words], np.int32, order, np.searchsorted(starts, bounds))
