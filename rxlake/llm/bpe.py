@@ -25,14 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlake.llm.store import small_batches
-from rxlake.llm.word_hashes import batches, distinct_runs, put_together
+from rxlake.llm.word_hashes import Translations, batches
 
 GPT_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MEMORY_WORDS = 500_000  # words remembered by a worker process
+MEMORY_WORDS = 1_000_000  # words remembered by a worker process
 QUERY_WORDS = 20_000  # words contracted by one query
-BATCH_BYTES = 8_000_000  # text encoded at a time
-BATCH_TOKENS = 3_000_000  # ids decoded at a time
+BATCH_BYTES = 2_000_000  # text encoded at a time
+BATCH_TOKENS = 1_000_000  # ids decoded at a time
 
 # A merge is kept as one number, rank and then position, so the least of a word is its
 # leftmost pair of lowest rank. A round applies the last round's merges and finds new
@@ -79,8 +79,8 @@ class Codec:
         self._load("vocabulary", token=list(ranks.values()), piece=[t.decode("latin-1") for t in ranks])
         self.opens_word = np.zeros(max(ranks.values()) + 1, dtype=bool)
         self.opens_word[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
-        self.encoded: dict[bytes, bytes] = {}
-        self.decoded: dict[bytes, bytes] = {}
+        self.encoded = Translations(np.int32, MEMORY_WORDS)
+        self.decoded = Translations(np.uint8, MEMORY_WORDS)
 
     def _load(self, name: str, **columns: list) -> None:
         rows = pa.table(columns)
@@ -110,8 +110,8 @@ class Codec:
         packed = token[stays].astype(np.int32).tobytes()
         return [packed[4 * a:4 * b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode words and remember them."""
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """The tokens of each word, which may have several pieces, as packed 32-bit integers."""
         split = [self.pattern.findall(word.decode()) for word in words]
         pieces, rest = {}, []
         for piece in set().union(*split):
@@ -123,20 +123,19 @@ class Codec:
         for i in range(0, len(rest), QUERY_WORDS):
             part = rest[i:i + QUERY_WORDS]
             pieces.update(zip(part, self._contract([piece.encode() for piece in part])))
-        self.encoded.update(zip(words, [b"".join(map(pieces.__getitem__, own)) for own in split]))
+        return [b"".join(map(pieces.__getitem__, own)) for own in split]
+
+    def _decode_words(self, words: list[bytes]) -> list[bytes]:
+        lengths = [len(word) // 4 for word in words]
+        joined = self._query(_JOIN_BYTES, "tokens", word=np.repeat(np.arange(len(words)), lengths),
+                             place=np.arange(sum(lengths)), token=np.frombuffer(b"".join(words), dtype=np.int32))
+        return [text.encode("latin-1") for text in joined.column(0).to_pylist()]
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and where each text's begin, plus the end."""
-        joined = b"".join(texts)
+        data = np.frombuffer(b"".join(texts), dtype=np.uint8)
         bounds = np.concatenate([[0], np.cumsum([len(t) for t in texts], dtype=np.int64)])
-        starts = _word_starts(np.frombuffer(joined, dtype=np.uint8), bounds)
-        first, order = distinct_runs(np.frombuffer(joined, dtype=np.uint8), starts)
-        ends = np.append(starts[1:], len(joined))
-        words = [joined[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-        if len(self.encoded) > MEMORY_WORDS:
-            self.encoded.clear()
-        self._learn([word for word in words if word not in self.encoded])
-        return put_together([self.encoded[word] for word in words], np.int32, order, np.searchsorted(starts, bounds))
+        return self.encoded.translate(data, _word_starts(data, bounds), bounds, self._encode_words)
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bytes of all documents in a row, and where each one's begin, plus the end.
@@ -145,20 +144,7 @@ class Codec:
         """
         opens = self.opens_word[ids]
         opens[bounds[:-1][bounds[:-1] < len(ids)]] = True
-        starts = np.flatnonzero(opens)
-        first, order = distinct_runs(ids, starts)
-        ends = np.append(starts[1:], len(ids))
-        packed = ids.astype(np.int32).tobytes()
-        words = [packed[a:b] for a, b in zip((4 * starts[first]).tolist(), (4 * ends[first]).tolist())]
-        if len(self.decoded) > MEMORY_WORDS // 2:
-            self.decoded.clear()
-        new = [word for word in words if word not in self.decoded]
-        if new:
-            lengths = [len(word) // 4 for word in new]
-            joined = self._query(_JOIN_BYTES, "tokens", word=np.repeat(np.arange(len(new)), lengths),
-                                 place=np.arange(sum(lengths)), token=np.frombuffer(b"".join(new), dtype=np.int32))
-            self.decoded.update((word, text.encode("latin-1")) for word, text in zip(new, joined.column(0).to_pylist()))
-        return put_together([self.decoded[word] for word in words], np.uint8, order, np.searchsorted(starts, bounds))
+        return self.decoded.translate(ids.astype(np.int32), np.flatnonzero(opens), bounds, self._decode_words)
 
 
 def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -12,7 +12,6 @@ from __future__ import annotations
 import json
 import os
 import string
-import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,10 +23,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rxlake.llm.store import small_batches, stored
-from rxlake.llm.word_hashes import batches, distinct_runs, put_together
+from rxlake.llm.word_hashes import Translations, batches
 
 BLOCK_IDS = 1 << 16
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 2_000_000
 MEMORY_WORDS = 1_000_000
 WHOLE_BYTES = {8: "<u1", 16: "<u2", 32: "<u4"}  # widths that numpy packs by itself
 BLOCK = ("part int, block int, first_doc long, last_doc long, start long, n_ids long, bits int, "
@@ -59,7 +58,7 @@ class _Words:
 
     def __init__(self, model: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.known = Tokenizer.from_str(model), {}
+        self.tokenizer, self.known = Tokenizer.from_str(model), Translations(np.int32, MEMORY_WORDS)
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.ignores_case = all(ids(c) == ids(c.lower()) for c in string.ascii_uppercase)
         suffix = json.loads(model)["model"].get("end_of_word_suffix")
@@ -68,16 +67,31 @@ class _Words:
         self.ends_word[[i for token, i in vocab.items() if suffix and token.endswith(suffix)]] = True
         self.added = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
-    def _learn_together(self, words: list[bytes]) -> list[bytes]:
-        """Encode words of letters as one text, which takes half the time; return them if their ids can't be told apart."""
+    def _together(self, words: list[bytes]) -> list[bytes] | None:
+        """Encode words of letters as one text, which takes half the time; None if their ids can't be told apart."""
         text = self.tokenizer.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0]
         ids = np.array(text.ids, dtype=np.int32)
         ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
-        if len(ends) != len(words):
-            return words
         packed = ids.tobytes()
-        self.known.update((word, packed[a:b]) for word, a, b in zip(words, [0, *ends], ends))
-        return []
+        return [packed[a:b] for a, b in zip([0, *ends], ends)] if len(ends) == len(words) else None
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word as packed 32-bit integers."""
+        found, signs, letters = {}, [], []
+        for word in words:
+            (letters if word.decode().strip().isalpha() else signs).append(word)
+        for i in range(0, len(letters), 1000):
+            part = letters[i:i + 1000]
+            ids = self._together(part)
+            if ids is None:
+                signs += part
+            else:
+                found.update(zip(part, ids))
+        for i in range(0, len(signs), 10_000):
+            part = signs[i:i + 10_000]
+            encodings = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
+            found.update((word, array("i", e.ids).tobytes()) for word, e in zip(part, encodings))
+        return [found[word] for word in words]
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         joined = b"".join(texts)
@@ -93,23 +107,7 @@ class _Words:
             letter = (data | 32) - np.uint8(97) < 26
             opens[1:] |= letter[:-1] & ~letter[1:] & ~space[1:] & (data[1:] < 128)
         opens[bounds[:-1][bounds[:-1] < len(data)]] = True
-        starts = np.flatnonzero(opens)
-        first, order = distinct_runs(data, starts)
-        ends = np.append(starts[1:], len(data))
-        words = [joined[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-        if len(self.known) > MEMORY_WORDS:
-            self.known.clear()
-        signs, letters = [], []
-        for word in words:
-            if word not in self.known:
-                (letters if word.decode().strip().isalpha() else signs).append(word)
-        for i in range(0, len(letters), 1000):
-            signs += self._learn_together(letters[i:i + 1000])
-        for i in range(0, len(signs), 10_000):
-            part = signs[i:i + 10_000]
-            encodings = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
-            self.known.update((word, array("i", e.ids).tobytes()) for word, e in zip(part, encodings))
-        return put_together([self.known[word] for word in words], np.int32, order, np.searchsorted(starts, bounds))
+        return self.known.translate(data, np.flatnonzero(opens), bounds, self._encode_words)
 
 
 @lru_cache(maxsize=2)
@@ -194,11 +192,12 @@ def _with_start(blocks: DataFrame) -> DataFrame:
     return blocks.join(F.broadcast(files), "part").withColumn("start", F.col("start") + F.col("before")).drop("before")
 
 
-def read_ids(spark: SparkSession, path: str, doc_ids: list[int] | None = None) -> DataFrame:
+def read_ids(spark: SparkSession, path: str, doc_ids: list[int] | None = None, as_bytes: bool = False) -> DataFrame:
     """Read documents back: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids``.
 
     With ``doc_ids``, only blocks that may hold one of them are read, and only these
-    documents are unpacked.
+    documents are unpacked. ``ids`` is an array of integers or, with ``as_bytes``, their
+    little-endian 32-bit forms in a row.
     """
     blocks = _with_start(spark.read.schema(BLOCK).parquet(path))
     if doc_ids is not None:
@@ -214,22 +213,19 @@ def read_ids(spark: SparkSession, path: str, doc_ids: list[int] | None = None) -
                 keep = [i for i, doc in enumerate(docs) if wanted is None or doc in wanted]
                 ids = [unpack(packed, bits, offsets[i], offsets[i + 1]).astype(np.int32) for i in keep]
                 sizes = [len(i) for i in ids]
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()),
-                                                 pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+                if as_bytes:
+                    lists = pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary())
+                else:
+                    lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()),
+                                                     pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([docs[i] for i in keep], pa.int64()), pa.array([start + offsets[i] for i in keep], pa.int64()),
                      pa.array(sizes, pa.int64()), lists], names=["doc_id", "start", "n_tokens", "ids"])
 
     return blocks.select("start", "bits", "doc_ids", "offsets", "packed").mapInArrow(
-        run, "doc_id long, start long, n_tokens long, ids array<int>")
+        run, f"doc_id long, start long, n_tokens long, ids {'binary' if as_bytes else 'array<int>'}")
 
 
-def ids_crc32(read: DataFrame) -> DataFrame:
-    """Replace ``ids`` by the CRC-32 of its values as little-endian 32-bit integers."""
-    def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            sums = [zlib.crc32(ids.values.to_numpy().astype("<u4").tobytes()) for ids in batch.column(3)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(sums, pa.int64())],
-                                             names=["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return read.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+def ids_crc32(spark: SparkSession, path: str) -> DataFrame:
+    """Read documents back with ``ids_crc32``, the CRC-32 of their ids as little-endian 32-bit integers, in place of ids."""
+    return read_ids(spark, path, as_bytes=True).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -89,7 +89,7 @@ def packed_id_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all texts as packed token ids, read the files back and return each document's place and checksum."""
     path = new_work_dir(spark, "packed-ids")
     packed_ids.write_ids(_documents(spark, folder), _tokenizer("word_bpe_49k.json"), path)
-    return packed_ids.ids_crc32(packed_ids.read_ids(spark, path))
+    return packed_ids.ids_crc32(spark, path)
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:

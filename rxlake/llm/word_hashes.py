@@ -6,7 +6,7 @@ few numpy passes over their bytes, without a Python step for each word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -47,20 +47,50 @@ def run_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, dtype=U64)
 
 
-def distinct_runs(values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of the runs of ``values`` that begin at ``starts``: one run of each kind, and each run's kind."""
-    _, first, order = np.unique(run_hashes(values, starts), return_index=True, return_inverse=True)
-    return first, order
-
-
-def put_together(parts: list[bytes], kind: type, order: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Concatenate ``parts`` in ``order``; the result's position before each of the places ``bounds``."""
-    flat = np.frombuffer(b"".join(parts), dtype=kind)
-    lengths = np.array([len(p) for p in parts], dtype=np.int64) // np.dtype(kind).itemsize
-    begins = np.cumsum(lengths) - lengths
-    ends = np.concatenate([[0], np.cumsum(lengths[order])])
-    at = np.repeat(begins[order] - ends[:-1], lengths[order]) + np.arange(ends[-1])
-    return flat[at], ends[bounds]
+class Translations:
+    """What runs of values stand for, remembered by the runs' hashes.
+
+    Flat arrays take about a tenth of the memory of a dictionary of byte strings. With
+    over ``most`` runs, the memory starts anew. Runs count as equal if their 64-bit
+    hashes are.
+    """
+
+    def __init__(self, kind: type, most: int):
+        self.kind, self.most = np.dtype(kind), most
+        self.clear()
+
+    def clear(self) -> None:
+        self.hashes = np.zeros(0, dtype=U64)
+        self.begins = self.lengths = np.zeros(0, dtype=np.int64)
+        self.results = np.zeros(0, dtype=self.kind)
+
+    def _add(self, hashes: np.ndarray, results: list[bytes]) -> None:
+        lengths = np.array([len(r) for r in results], dtype=np.int64) // self.kind.itemsize
+        begins = len(self.results) + np.cumsum(lengths) - lengths
+        self.results = np.concatenate([self.results, np.frombuffer(b"".join(results), dtype=self.kind)])
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.begins, self.lengths = np.insert(self.begins, at, begins), np.insert(self.lengths, at, lengths)
+
+    def translate(self, values: np.ndarray, starts: np.ndarray, bounds: np.ndarray,
+                  learn: Callable[[list[bytes]], list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+        """Translate the runs of ``values`` that begin at ``starts``, and ``bounds``, positions at which runs begin or end.
+
+        ``learn`` translates new runs, each given once.
+        """
+        if len(self.hashes) > self.most:
+            self.clear()
+        hashes, first, order = np.unique(run_hashes(values, starts), return_index=True, return_inverse=True)
+        new = np.flatnonzero(~np.isin(hashes, self.hashes, assume_unique=True))
+        if len(new):
+            packed, size = values.tobytes(), values.itemsize
+            begins, ends = starts[first[new]], np.append(starts[1:], len(values))[first[new]]
+            self._add(hashes[new], learn([packed[a:b] for a, b in zip((size * begins).tolist(), (size * ends).tolist())]))
+        place = np.searchsorted(self.hashes, hashes)[order]
+        lengths = self.lengths[place]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        at = np.repeat(self.begins[place] - ends[:-1], lengths) + np.arange(ends[-1])
+        return self.results[at], ends[np.searchsorted(starts, bounds)]
 
 
 def find_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -201,7 +201,7 @@ def test_id_files_hold_all_documents_in_order(spark, docs, monkeypatch):
         assert found[i] == (start, len(ids), ids)
         start += len(ids)
     assert by_id(packed_ids.read_ids(spark, path, [3, 12])) == {i: found[i] for i in (3, 12)}
-    sums = by_id(packed_ids.ids_crc32(packed_ids.read_ids(spark, path)))
+    sums = by_id(packed_ids.ids_crc32(spark, path))
     assert sums[3][2] == zlib.crc32(np.array(found[3][2], "<u4").tobytes())
 
 
