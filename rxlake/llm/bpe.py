@@ -29,10 +29,10 @@ from rxlake.llm.word_hashes import Translations, batches
 
 GPT_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-MEMORY_WORDS = 1_000_000  # words remembered by a worker process
-QUERY_WORDS = 20_000  # words contracted by one query
-BATCH_BYTES = 2_000_000  # text encoded at a time
-BATCH_TOKENS = 1_000_000  # ids decoded at a time
+MEMORY_WORDS = 500_000  # words remembered by a worker process
+QUERY_WORDS = 5_000  # words contracted or joined by one query
+BATCH_BYTES = 1_000_000  # text encoded at a time
+BATCH_TOKENS = 300_000  # ids decoded at a time
 
 # A merge is kept as one number, rank and then position, so the least of a word is its
 # leftmost pair of lowest rank. A round applies the last round's merges and finds new
@@ -126,10 +126,14 @@ class Codec:
         return [b"".join(map(pieces.__getitem__, own)) for own in split]
 
     def _decode_words(self, words: list[bytes]) -> list[bytes]:
-        lengths = [len(word) // 4 for word in words]
-        joined = self._query(_JOIN_BYTES, "tokens", word=np.repeat(np.arange(len(words)), lengths),
-                             place=np.arange(sum(lengths)), token=np.frombuffer(b"".join(words), dtype=np.int32))
-        return [text.encode("latin-1") for text in joined.column(0).to_pylist()]
+        found = []
+        for i in range(0, len(words), QUERY_WORDS):
+            part = words[i:i + QUERY_WORDS]
+            lengths = [len(word) // 4 for word in part]
+            joined = self._query(_JOIN_BYTES, "tokens", word=np.repeat(np.arange(len(part)), lengths),
+                                 place=np.arange(sum(lengths)), token=np.frombuffer(b"".join(part), dtype=np.int32))
+            found += [text.encode("latin-1") for text in joined.column(0).to_pylist()]
+        return found
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and where each text's begin, plus the end."""
@@ -142,6 +146,7 @@ class Codec:
 
         Document i has the ids from bounds[i] to bounds[i + 1].
         """
+        self.encoded.clear()  # a worker that decodes after encoding needs one memory at a time
         opens = self.opens_word[ids]
         opens[bounds[:-1][bounds[:-1] < len(ids)]] = True
         return self.decoded.translate(ids.astype(np.int32), np.flatnonzero(opens), bounds, self._decode_words)

@@ -34,7 +34,7 @@ def coefficients(n: int, seed: int) -> np.ndarray:
 
 def run_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Hash of each run of ``values``; the runs begin at ``starts`` and cover everything."""
-    out, most = [], CHUNK_BYTES
+    out, most = [], CHUNK_BYTES // 4
     ends = np.append(starts[1:], len(values))
     begin = 0
     while begin < len(starts):
