@@ -3,14 +3,18 @@
 1. Every text gets its set of word shingles, a fingerprint of the whole set and
    many universal hash minima. Texts with equal sets are represented by one.
 2. Minima are cut into bands. Documents that agree in a band share a bucket, and
-   each is paired with the bucket's least id, its centre. This keeps the number of
-   pairs in proportion to the documents, however large a bucket is.
-3. Pairs whose signatures agree well enough are confirmed on their full sets.
-4. Two documents may be alike although neither is alike enough to their centre. The
+   each is paired with the bucket's least id, its centre, if their signatures agree
+   well enough. This keeps the number of pairs in proportion to the documents,
+   however large a bucket of like documents is.
+3. Documents too far from the centre are compared by signature with all others in the
+   bucket. Those like many others become further centres, those like few are paired
+   with each of them.
+4. Pairs are confirmed on their full sets.
+5. Two documents may be alike although neither is alike enough to their centre. The
    confirmation keeps how each set differs from its centre's, and from these
    differences the exact similarity of any two documents around one centre follows.
-   Documents that step 3 left apart are compared in blocks with the others there.
-5. Connected components of the confirmed links are the groups.
+   Documents that step 4 left apart are compared in blocks with the others there.
+6. Connected components of the confirmed links are the groups.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -35,6 +39,8 @@ SKETCH = ("doc_id long, n_shingles long, set_a long, set_b long, "
           "bands array<long>, signature binary")
 CHECKED = ("centre long, member long, n_centre long, n_member long, n_common long, edits array<long>")
 BLOCK = 256
+SIGNATURE_BLOCK = 1024
+FEW = 8
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -164,15 +170,77 @@ def _matcher(percent: int):
     return match
 
 
-def _candidates(leads: DataFrame, floor: float) -> DataFrame:
-    """Pairs (centre, member) that share a bucket and whose signatures agree."""
+def _agreements(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """For each row of ``x`` and each of ``y``, the number of equal bytes."""
+    same = np.empty((len(x), len(y)), dtype=np.uint8)
+    step = max(1, 16384 // len(y))
+    x, y = np.ascontiguousarray(x.T), np.ascontiguousarray(y.T)
+    for i in range(0, len(same), step):
+        same[i:i + step] = (x[:, i:i + step, None] == y[:, None]).sum(axis=0, dtype=np.uint8)
+    return same
+
+
+def _pairer(floor: float, alike: float):
+    k = BANDS * ROWS
+    near, linked = (k * (share * 255 / 256 + 1 / 256) for share in (floor, alike))
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs that lead to every link between two blocks of one bucket.
+
+        A document with many likely links becomes a centre: links between documents
+        near it follow from its pairs with them. All other likely links are pairs.
+        """
+        for batch in batches:
+            centres, members = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for far, others in zip(batch.column(0), batch.column(1)):
+                (a, x), (b, y) = ((block.values.field(0).to_numpy(), np.frombuffer(
+                    b"".join(block.values.field(1).to_pylist()), np.uint8).reshape(-1, k)) for block in (far, others))
+                same = _agreements(x, y)
+                links = (same >= linked) & (a[:, None] != b)
+                for i in np.flatnonzero(links.sum(axis=1) > FEW):
+                    if links[i].sum() > FEW:
+                        own, around = _agreements(x[i:i + 1], x)[0] >= near, same[i] >= near
+                        for ids in (a[own], b[around]):
+                            centres.append(np.full(len(ids), a[i]))
+                            members.append(ids)
+                        links[np.ix_(own, around)] = False
+                i, j = np.nonzero(links)
+                centres.append(np.minimum(a[i], b[j]))
+                members.append(np.maximum(a[i], b[j]))
+            found = np.unique(np.stack([np.concatenate(centres), np.concatenate(members)], axis=1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["centre", "member"])
+    return pair
+
+
+def _blocks(rows: DataFrame, keys: list[str], n: str, size: int, document: Column, name: str) -> DataFrame:
+    """Lists of about ``size`` documents with equal ``keys``, of which there are ``n``."""
+    cut = F.pmod(F.xxhash64("member"), F.ceil(F.col(n) / size))
+    return rows.withColumn("cut", cut).groupBy(*keys, "cut").agg(F.collect_list(document).alias(name)).drop("cut")
+
+
+def _candidates(leads: DataFrame, percent: int) -> DataFrame:
+    """Pairs (centre, member) that lead to all links between documents that share a bucket."""
+    # Documents that are linked to each other and near a centre are both compared around
+    # it. Estimates of linked documents stay within 0.15 of the threshold.
+    floor, alike = percent / 100 - 0.2, percent / 100 - 0.15
     keys = leads.select(F.col("doc_id").alias("member"), F.explode("bands").alias("bucket"))
     centres = (keys.groupBy("bucket").agg(F.min("member").alias("centre"), F.count("*").alias("n"))
                .where("n > 1").select("bucket", "centre"))
-    pairs = keys.join(centres, "bucket").where("member <> centre").select("centre", "member").distinct()
+    shared = keys.join(centres, "bucket").where("member <> centre")
     of = lambda name: leads.select(F.col("doc_id").alias(name), F.col("signature").alias(f"{name}_signature"))
-    return (pairs.join(of("centre"), "centre").join(of("member"), "member")
-            .where(agreement("centre_signature", "member_signature") >= floor).select("centre", "member"))
+    rated = stored(shared.select("centre", "member").distinct().join(of("centre"), "centre").join(of("member"), "member")
+                   .select("centre", "member", (agreement("centre_signature", "member_signature") >= floor).alias("near")),
+                   "rated")
+
+    rest = shared.join(rated, ["centre", "member"]).select("bucket", "member", "near")
+    sizes = rest.groupBy("bucket").agg(F.count("*").alias("n"), F.count_if(~F.col("near")).alias("n_far")).where(
+        "n > 1 and n_far > 0")
+    rest = stored(rest.join(sizes, "bucket").join(of("member"), "member"), "far-from-centres")
+    document = F.struct("member", "member_signature")
+    further = (_blocks(rest.where("not near"), ["bucket"], "n_far", SIGNATURE_BLOCK, document, "far")
+               .join(_blocks(rest, ["bucket"], "n", SIGNATURE_BLOCK, document, "others"), "bucket")
+               .select("far", "others").mapInArrow(_pairer(floor, alike), "centre long, member long"))
+    return rated.where("near").select("centre", "member").unionByName(further.where("centre <> member")).distinct()
 
 
 def _confirmed(texts: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
@@ -203,11 +271,7 @@ def _links_around_centres(near: DataFrame, groups: DataFrame, percent: int) -> D
     of = of.join(around, "centre")
     document = F.struct("component", "n_member", "n_common", "edits")
 
-    def blocks(rows: DataFrame, n: str, name: str) -> DataFrame:
-        cut = F.pmod(F.xxhash64("member"), F.ceil(F.col(n) / BLOCK))
-        return (rows.withColumn("cut", cut).groupBy("centre", "n_centre", "cut")
-                .agg(F.collect_list(document).alias(name)).drop("cut"))
-
+    blocks = lambda rows, n, name: _blocks(rows, ["centre", "n_centre"], n, BLOCK, document, name)
     return (blocks(of.where(apart), "n_apart", "apart").join(blocks(of, "n", "others").drop("n_centre"), "centre")
             .select("n_centre", "apart", "others").mapInArrow(_matcher(percent), "a long, b long").distinct())
 
@@ -237,12 +301,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     leads = sketches.where("n_shingles > 0").join(
         sets.select(F.col("lead").alias("doc_id")).distinct(), "doc_id").select("doc_id", "bands", "signature")
 
-    # Centres and members less alike than 0.2 below the threshold can't have a
-    # common neighbour that is linked to both; 0.1 covers the estimate's error.
-    zone = percent - 20
-    pairs = stored(_candidates(leads, zone / 100 - 0.1), "pairs")
+    pairs = stored(_candidates(leads, percent), "pairs")
     union = F.col("n_centre") + F.col("n_member") - F.col("n_common")
-    near = stored(_confirmed(texts, pairs, shingle).where(_alike(F.col("n_common"), union, zone)), "near")
+    near = stored(_confirmed(texts, pairs, shingle), "near")
     links = near.where(_alike(F.col("n_common"), union, percent)).select(
         F.col("centre").alias("a"), F.col("member").alias("b"))
     groups = connected_components(links)

@@ -69,6 +69,20 @@ def test_near_duplicates_join_what_the_centre_does_not(spark):
     assert {i: v[1] for i, v in found.items()} == {i: g for i, (_, g) in plain.near_duplicates(rows, 2).items()}
 
 
+def test_near_duplicates_in_a_family_with_common_words(spark):
+    # All documents draw on one pool of words, so buckets hold many that are not alike. The last ones come in like pairs.
+    draw = random.Random(3)
+    pool = [f"w{i}" for i in range(200)]
+    sets = [draw.sample(pool, 140) for _ in range(700)]
+    for words in [draw.sample(pool, 140) for _ in range(40)]:
+        sets += [words, words[12:] + draw.sample(sorted(set(pool) - set(words)), 12)]
+    rows = [(i, " ".join(words)) for i, words in enumerate(sets)]
+    found = by_id(near_dups.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle=1))
+    expected = {i: g for i, (_, g) in plain.near_duplicates(rows, 1).items()}
+    assert len(set(expected.values())) <= len(rows) - 40
+    assert {i: v[1] for i, v in found.items()} == expected
+
+
 def test_signatures_estimate_similarity():
     x, y = shingle_sets([" ".join(LONG).encode(), _edited(LONG, 30).encode()], 2)
     same = (near_dups.signature(x) == near_dups.signature(y)).mean()
