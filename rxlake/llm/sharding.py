@@ -19,7 +19,7 @@ from rxlake.llm.running import running_sum
 from rxlake.llm.store import stored
 from rxlake.llm.text import crc32
 
-MOST_ROUNDS = 10
+PATIENCE = 3
 
 
 def _loads(rows: DataFrame, shards: int) -> list[int]:
@@ -33,14 +33,18 @@ def _at(values: list, place: Column | str) -> Column:
 
 
 def spread_labels(cells: DataFrame, shards: int, quota: float) -> DataFrame:
-    """Move cells towards the shard with most of their text until none moves.
+    """Move cells towards the shard with most of their text until none moves or moves bring no more together.
 
     ``cells`` has text, home, size and shard. No move takes a shard above ``quota`` bytes.
+    Texts that don't fit anywhere could move in circles. So the rounds also end when the
+    number of places, shards of each text added up, hasn't reached a new low for PATIENCE rounds.
     """
     # A shard that can take all copies comes before one that holds more of them but is full.
     copies = Window.partitionBy("text")
     by_weight = copies.orderBy(F.desc("fits"), F.desc("held"), "shard")
-    for _ in range(MOST_ROUNDS):
+    places = lambda: cells.select("text", "shard").distinct().count()
+    fewest, idle = places(), 0
+    while idle < PATIENCE:
         room = [max(0.0, quota - load) for load in _loads(cells, shards)]
         held = cells.groupBy("text", "shard").agg(F.sum("size").alias("held"))
         held = held.withColumn("fits", F.col("held") + _at(room, "shard") >= F.sum("held").over(copies))
@@ -56,6 +60,8 @@ def spread_labels(cells: DataFrame, shards: int, quota: float) -> DataFrame:
             break
         cells = stored(cells.join(moved, ["text", "home"], "left").select(
             "text", "home", "size", F.coalesce("wanted", "shard").alias("shard")), "cells")
+        now = places()
+        fewest, idle = min(fewest, now), 0 if now < fewest else idle + 1
     return cells
 
 

@@ -236,6 +236,15 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert [t for t, shards in homes.items() if len(shards) > 1] == ["very common " * 4]
 
 
+def test_copies_come_together_where_little_room_is_free(spark):
+    rows = [(i, f"copy {i % 400:03} " * 5) for i in range(3200)] + [(4000 + i, f"text {i:04} " * 5) for i in range(130)]
+    found = by_id(sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), shards=4))
+    homes = {}
+    for i, text in rows:
+        homes.setdefault(text, set()).add(found[i][2])
+    assert sum(len(shards) > 1 for shards in homes.values()) <= 20
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     ranks = plain.tokenizer_file("byte_bpe_multi_50k.tiktoken")
     path = new_work_dir(spark, "no-ids")
