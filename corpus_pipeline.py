@@ -16,30 +16,46 @@ from rxlake.llm import bpe, exact_dups, mixing, near_dups, quality
 from rxlake.llm.store import stored
 
 
-def _without(docs: DataFrame, decided: DataFrame) -> DataFrame:
-    """Documents but those that ``decided`` (doc_id, kept) drops.
+def _numbered(docs: DataFrame) -> DataFrame:
+    """A stored copy of ``docs`` with a number for each row, ``_row``, since ids may be missing or repeated."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The numbered documents whose ``_row`` is in ``kept``.
 
     The sorted join keeps the plan, and its use of disk, alike for small and large inputs.
     """
-    dropped = decided.where("not kept").select(F.col("doc_id").alias("_dropped")).hint("merge")
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped"]), "left_anti")
+    return docs.join(kept.hint("merge"), "_row", "left_semi").drop("_row")
+
+
+def _first_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The numbered document with the least id of each group. ``groups`` has ``_row`` and ``group``."""
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
+    first = docs.select("_row", "doc_id").join(groups, "_row").groupBy("group").agg(F.min(order).alias("first"))
+    return _only(docs, first.select("first._row"))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the base rules or the rules learned from ``labels`` reject."""
+    docs = _numbered(docs)
     rules = quality.rules_from_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    judged = quality.judge(quality.measure(docs), rules)
-    return _without(docs, stored(judged.select("doc_id", "kept"), "verdicts"))
+    judged = quality.judge(quality.measure(docs, "_row"), rules)
+    return _only(docs, stored(judged.where("kept").select(F.col("doc_id").alias("_row")), "verdicts"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group with equal texts."""
-    return _without(docs, exact_dups.exact_duplicates(docs))
+    docs = _numbered(docs)
+    found = exact_dups.exact_duplicates(docs, "_row")
+    return _first_of_each(docs, found.select(F.col("doc_id").alias("_row"), F.col("keep_id").alias("group")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates."""
-    return _without(docs, near_dups.near_duplicates(docs))
+    docs = _numbered(docs)
+    found = near_dups.near_duplicates(docs, "_row")
+    return _first_of_each(docs, found.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("group")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,11 +64,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The last document of a source, which the mix may read in part, comes in whole if
     that is at least half of it.
     """
-    mixed = mixing.mix_sources(docs)
-    whole = mixed.withColumn("passes", F.expr("filter(passes, p -> 2 * p.words >= size)"))
-    readings = mixing.training_order(whole).select(F.col("doc_id").alias("_read"), F.col("position").alias("_position"))
-    return (docs.join(readings, docs["doc_id"].eqNullSafe(readings["_read"]))
-            .repartitionByRange("_position").sortWithinPartitions("_position", "_read").drop("_read", "_position"))
+    docs = _numbered(docs)
+    readings = (mixing.mix_sources(docs, carried=["_row"]).select("_row", "size", F.explode("passes").alias("reading"))
+                .where("2 * reading.words >= size").select("_row", F.col("reading.position").alias("_position")))
+    return (docs.join(readings, "_row").repartitionByRange("_position")
+            .sortWithinPartitions("_position", "doc_id").drop("_row", "_position"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def time_of_demand(share: Column, tilt: Column) -> Column:
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", *,
                 weights: Sequence[float] = WEIGHTS, tilts: Sequence[float] = TILTS, most_passes: int = MOST_PASSES,
-                seed: int = 7) -> DataFrame:
+                seed: int = 7, carried: Sequence[str] = ()) -> DataFrame:
     """Decide how often and when each document is read in training.
 
     Returns one row for each row of ``docs``:
@@ -77,13 +77,14 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     - ``taken``: words read from the document over all passes
     - ``passes``: array of structs (position, words), one for each reading. Only the
       last document of a source can be read in part, up to where its demand ends.
+    - the columns of ``docs`` named in ``carried``, for instance to tell rows without ids apart
 
     A NULL source is a source of its own. NULL, empty and blank texts have no words and
     are never read. The order depends on ids, sizes and ``seed`` only, so reruns agree;
     rows that are equal in both are interchangeable.
     """
     sizes = stored(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-                               word_count(F.col(text_col)).alias("size")), "sizes")
+                               word_count(F.col(text_col)).alias("size"), *carried), "sizes")
     sources = stored(source_targets(sizes, weights, tilts, most_passes), "sources")
     rows = sizes.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop(
         "_source").withColumn("_order", F.xxhash64("doc_id", F.lit(seed)))
@@ -99,7 +100,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     passes = F.filter(F.transform(F.sequence(F.lit(0), F.lit(most_passes - 1)), reading), lambda p: p["words"] > 0)
     rows = rows.withColumn("passes", F.when(F.col("size") > 0, passes).otherwise(F.filter(passes, lambda p: F.lit(False))))
     taken = F.aggregate("passes", F.lit(0).cast("long"), lambda total, p: total + p["words"])
-    return rows.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"), "passes")
+    return rows.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"), "passes", *carried)
 
 
 def training_order(mixed: DataFrame) -> DataFrame:
