@@ -1,14 +1,14 @@
-"""Exact duplicates through an extendible-hash index kept in shared files.
+"""Exact duplicates, and an extendible-hash index of the distinct texts in shared files.
 
 The index has one record for each distinct normalised text. A directory maps leading
 hash bits to buckets. It begins with one bucket and doubles: every bucket with more
 records than fit is split by its next bit, until none is overfull or its bits are
-used up. Tasks then own ranges of hashes, so a bucket's records lie together, and
-chain texts whose hashes collide: within a hash, texts count as equal only if their
-bytes are.
+used up. Files hold ranges of hashes, so a bucket's records lie together.
 
-Texts are grouped where they are read before any of them moves, so a text with very
-many copies is no larger a group than any other.
+The groups are found before the index is laid out, by hash and text: texts whose
+hashes collide count as equal only if their bytes are. Texts are grouped where they
+are read before any of them moves, so a text with very many copies is no larger a
+group than any other.
 """
 
 from __future__ import annotations
