@@ -41,7 +41,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     docs = _numbered(docs)
     rules = quality.rules_from_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     judged = quality.judge(quality.measure(docs, "_row"), rules)
-    return _only(docs, stored(judged.where("kept").select(F.col("doc_id").alias("_row")), "verdicts"))
+    verdicts = stored(judged.select(F.col("doc_id").alias("_row"), "kept"), "verdicts")
+    return _only(docs, verdicts.where("kept").select("_row"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
