@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxlake.llm import (bpe, exact_dups, lattice, mixing, near_dups, packed_ids, pii, quality, sharding,
-                        token_totals)
+from rxlake.llm import (bpe, collocations, exact_dups, lattice, mixing, near_dups, packed_ids, pii, quality,
+                        secret_scan, sharding, token_totals)
 from rxlake.session import new_work_dir
 
 
@@ -97,3 +97,16 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.assign_shards(_documents(spark, folder)).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """How many secrets each document holds, and where."""
+    found, spans = secret_scan.find_secrets(_documents(spark, folder)), F.col("spans")
+    return found.select(
+        "doc_id", *[pii.count_kind(spans, kind).alias(f"n_{kind}") for kind in secret_scan.FORMATS],
+        F.sha2(pii.listed(secret_scan.known_formats(spans)), 256).alias("base_sha256"), pii.listed(spans).alias("spans"))
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_documents(spark, folder))

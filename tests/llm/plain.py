@@ -129,3 +129,54 @@ def byte_pair_encoding(name: str, pattern: str):
     with open(tokenizer_file(name), "rb") as file:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
     return tiktoken.Encoding("plain", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def secrets(text: str | None) -> list[tuple]:
+    """Spans of known formats as (start, kind number, kind, end), in order."""
+    text, found = text or "", []
+    kinds = [
+        ("assign", r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+         lambda m: len(m[2]) >= 6),
+        ("access", "AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20),
+        ("hex", "[0-9a-f]+", lambda m: len(m[0]) >= 24),
+    ]
+    for rank, (kind, pattern, valid) in enumerate(kinds):
+        found += [(m.start(), rank, kind, m.end()) for m in re.finditer(pattern, text) if valid(m)]
+    return sorted(found)
+
+
+def collocations(rows: list[tuple], longest: int = 3, least: int = 10, top: int = 2000) -> list[tuple]:
+    """Counts all phrases of (lang, text) rows: lang, rank, phrase, a, l, r, n, score."""
+    result, counts, total = [], defaultdict(Counter), Counter()
+    for lang, text in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").translate(ASCII_LOWER)):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            total[lang or "und"] += len(words)
+            counts[lang or "und"].update(tuple(words[i:i + k]) for k in range(1, longest + 1) for i in range(len(words) - k + 1))
+    for lang, f in counts.items():
+        candidates = {p: a for p, a in f.items() if len(p) > 1 and a >= least}
+        covered = {p[i:j] for p, a in candidates.items() for i in range(len(p)) for j in range(i + 2, len(p) + 1)
+                   if j - i < len(p) and 100 * a >= 50 * f[p[i:j]]}
+        scored = []
+        for p, a in candidates.items():
+            if p not in covered:
+                score, k = min((1000000 * a * a // (f[p[:k]] * f[p[k:]]), k) for k in range(1, len(p)))
+                scored.append((-score, -a, " ".join(p).encode(), f[p[:k]], f[p[k:]]))
+        result += [(lang, i + 1, phrase.decode(), -a, l, r, total[lang], -score)
+                   for i, (score, a, phrase, l, r) in enumerate(sorted(scored)[:top])]
+    return result
+
+
+def prefix_nodes(conversations: dict[int, list[tuple]]) -> list[tuple]:
+    """conv_id, depth, parent_conv_id, n_convs, n_children, n_leaves, saved_tokens and ends_sha256 of each beginning."""
+    members = defaultdict(list)
+    for conv, turns in conversations.items():
+        for d in range(len(turns) + 1):
+            members[tuple(turns[:d])].append(conv)
+    children, leaves, saved = Counter(p[:-1] for p in members if p), Counter(), Counter()
+    for p, convs in members.items():
+        for d in range(len(p) + 1):
+            leaves[p[:d]] += not children[p]
+            saved[p[:d]] += (len(convs) - 1) * len(p[-1][1].encode()) if p else 0
+    return [(min(convs), len(p), min(members[p[:-1]]) if p else None, len(convs), children[p], leaves[p], saved[p],
+             sha256(",".join(str(c) for c in sorted(convs) if len(conversations[c]) == len(p)))) for p, convs in members.items()]
