@@ -3,8 +3,8 @@
 1. Every text gets its set of word shingles, a fingerprint of the whole set and
    many universal hash minima. Texts with equal sets are represented by one.
 2. Minima are cut into bands. Documents that agree in a band share a bucket, and
-   each is paired with the bucket's least id, its centre, if their signatures agree
-   well enough. This keeps the number of pairs in proportion to the documents,
+   each is paired with the bucket's centre if their signatures agree well enough. The
+   centre is the bucket's least id, or a lesser centre like it. This keeps the number of pairs in proportion to the documents,
    however large a bucket of like documents is.
 3. Documents too far from the centre are compared by signature with all others in the
    bucket. Those like many others become further centres, those like few are paired
@@ -188,13 +188,16 @@ def _pairer(floor: float, alike: float):
         """Pairs that lead to every link between two blocks of one bucket.
 
         A document with many likely links becomes a centre: links between documents
-        near it follow from its pairs with them. All other likely links are pairs.
+        near it follow from its pairs with them. All other likely links are pairs. Least
+        ids come first, so that the same documents become centres in many buckets.
         """
         for batch in batches:
             centres, members = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for far, others in zip(batch.column(0), batch.column(1)):
                 (a, x), (b, y) = ((block.values.field(0).to_numpy(), np.frombuffer(
                     b"".join(block.values.field(1).to_pylist()), np.uint8).reshape(-1, k)) for block in (far, others))
+                order = np.argsort(a)
+                a, x = a[order], x[order]
                 same = _agreements(x, y)
                 links = (same >= linked) & (a[:, None] != b)
                 for i in np.flatnonzero(links.sum(axis=1) > FEW):
@@ -226,11 +229,21 @@ def _candidates(leads: DataFrame, percent: int) -> DataFrame:
     keys = leads.select(F.col("doc_id").alias("member"), F.explode("bands").alias("bucket"))
     centres = (keys.groupBy("bucket").agg(F.min("member").alias("centre"), F.count("*").alias("n"))
                .where("n > 1").select("bucket", "centre"))
-    shared = keys.join(centres, "bucket").where("member <> centre")
+    paired = lambda members: members.join(centres, "bucket").where("member <> centre")
     of = lambda name: leads.select(F.col("doc_id").alias(name), F.col("signature").alias(f"{name}_signature"))
-    rated = stored(shared.select("centre", "member").distinct().join(of("centre"), "centre").join(of("member"), "member")
-                   .select("centre", "member", (agreement("centre_signature", "member_signature") >= floor).alias("near")),
-                   "rated")
+    rate = lambda pairs, least: (
+        pairs.select("centre", "member").distinct().join(of("centre"), "centre").join(of("member"), "member")
+        .select("centre", "member", (agreement("centre_signature", "member_signature") >= least).alias("near")))
+
+    # The buckets of one large group of like documents have different least ids. A bucket
+    # takes over the least centre that its own is like, so that most of them share one.
+    leading = keys.join(centres.select(F.col("centre").alias("member")), "member", "left_semi")
+    closer = (rate(paired(leading), percent / 100)
+              .where("near").groupBy("member").agg(F.min("centre").alias("closer")).withColumnRenamed("member", "centre"))
+    centres = stored(centres.join(closer, "centre", "left").select("bucket", F.coalesce("closer", "centre").alias("centre")),
+                     "centres")
+    shared = stored(paired(keys), "shared")
+    rated = stored(rate(shared, floor), "rated")
 
     rest = shared.join(rated, ["centre", "member"]).select("bucket", "member", "near")
     sizes = rest.groupBy("bucket").agg(F.count("*").alias("n"), F.count_if(~F.col("near")).alias("n_far")).where(
@@ -262,17 +275,19 @@ def _links_around_centres(near: DataFrame, groups: DataFrame, percent: int) -> D
 
     Blocks hold about 256 documents, so no task gets a whole centre's documents.
     """
-    of = near.join(groups.select(F.col("node").alias("member"), "component"), "member", "left").join(
+    sides = near.select("centre", "member").join(
+        groups.select(F.col("node").alias("member"), "component"), "member", "left").join(
         groups.select(F.col("node").alias("centre"), F.col("component").alias("own")), "centre", "left")
-    of = of.withColumns({"component": F.coalesce("component", "member"), "own": F.coalesce("own", "centre")})
-    apart = F.col("component") != F.col("own")
-    around = of.groupBy("centre").agg(F.count("*").alias("n"), F.count_if(apart).alias("n_apart")).where(
+    component = F.coalesce("component", "member")
+    sides = stored(sides.select("centre", "member", component.alias("component"),
+                                (component != F.coalesce("own", "centre")).alias("apart")), "sides")
+    around = sides.groupBy("centre").agg(F.count("*").alias("n"), F.count_if("apart").alias("n_apart")).where(
         "n > 1 and n_apart > 0")
-    of = of.join(around, "centre")
+    of = stored(near.join(sides.join(around, "centre"), ["centre", "member"]), "around-centres")
     document = F.struct("component", "n_member", "n_common", "edits")
 
     blocks = lambda rows, n, name: _blocks(rows, ["centre", "n_centre"], n, BLOCK, document, name)
-    return (blocks(of.where(apart), "n_apart", "apart").join(blocks(of, "n", "others").drop("n_centre"), "centre")
+    return (blocks(of.where("apart"), "n_apart", "apart").join(blocks(of, "n", "others").drop("n_centre"), "centre")
             .select("n_centre", "apart", "others").mapInArrow(_matcher(percent), "a long, b long").distinct())
 
 
