@@ -80,9 +80,10 @@ def _items_ok(value: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.IntegralType):
         return value > 0
     # Text or fractional items must be a positive whole number fitting a long.
-    as_dec = (F.when(is_decimal_text(value), value) if isinstance(dtype, T.StringType)
-              else value).try_cast(T.DecimalType(38, 6))
-    return (as_dec > 0) & (as_dec == F.floor(as_dec)) & (as_dec < F.lit(2**63 - 1))
+    if isinstance(dtype, T.StringType):
+        # 18 digits after the point, so that rounding can't turn a value into a whole one.
+        value = F.when(is_decimal_text(value), value.try_cast("decimal(38,18)"))
+    return (value > 0) & (value == F.floor(value)) & (value < F.lit(2**63 - 1))
 
 
 def missing_key(cols: tuple[str, ...] = KEY_COLUMNS) -> Column:

@@ -13,7 +13,9 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxlake.operators import analytics, audits, cleaning, ingest, modelling, reports, summaries
+from rxlake.operators import (analytics, audits, cleaning, comparisons, history, ingest, modelling, reports,
+                              summaries)
+from rxlake.plans import release_load
 from rxlake.plans.refresh import Layout, build_gold, write_silver
 from rxlake.session import new_work_dir
 from rxlake.sources import api, tables
@@ -316,3 +318,33 @@ def monthly_cost_forecast(spark: SparkSession, tables_dir: str, horizon: int = 3
 def practice_clusters_by_drug_mix(spark: SparkSession, tables_dir: str,
                                   year: int = DEFAULT_REPORT_YEAR, k: int = 6) -> DataFrame:
     return modelling.practice_clusters_by_drug_mix(stored_silver(spark, tables_dir), year, k)
+
+
+# History and comparisons ----------------------------------------------------
+
+def published_figure_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.published_figure_revisions(bronze(spark, tables_dir))
+
+
+def practice_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The practice dimension, written and registered as a table."""
+    layout = Layout(new_work_dir(spark, "practices"))
+    name = tables.qualified("practice_dimension", _own_database(spark, layout))
+    history.practice_dimension(silver(spark, tables_dir)).write.option(
+        "path", f"{layout.root}/practice_dimension").saveAsTable(name)
+    return spark.table(name)
+
+
+def practice_price_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.practice_price_savings(silver(spark, tables_dir))
+
+
+def regional_cost_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparisons.regional_cost_change_drivers(silver(spark, tables_dir))
+
+
+def historical_release_load(spark: SparkSession, tables_dir: str, first: int = 202301, last: int = 202512) -> DataFrame:
+    """Fields of all records of the releases between two periods, read back from their stored folders."""
+    root = f"{new_work_dir(spark, 'releases')}/bronze"
+    written, _ = release_load.load_releases(replies(spark, tables_dir), root, first, last)
+    return release_load.stored_fields(spark, root, written)

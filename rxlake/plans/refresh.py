@@ -20,7 +20,7 @@ from rxlake.functions.values import split_period
 from rxlake.operators import cleaning, summaries
 from rxlake.schema import GOLD_TABLES, SILVER_COLUMNS, SOURCE_LABEL
 from rxlake.sources import tables
-from rxlake.sources.bronze import register_bronze, scan_layout
+from rxlake.sources.bronze import register_bronze, scan_folders, scan_layout
 
 log = logging.getLogger(__name__)
 
@@ -147,3 +147,14 @@ def refresh_releases(spark: SparkSession, layout: Layout, database: str | None =
     silver and gold, register them; returns the cleaning funnel."""
     register_bronze(spark, layout.bronze, database=database)
     return full_refresh(spark, scan_layout(spark, layout.bronze), layout, database, source, at)
+
+
+def take_over_folders(spark: SparkSession, root: str, layout: Layout, source: str = SOURCE_LABEL,
+                      at: _dt.datetime | None = None) -> DataFrame:
+    """Clean the plain release folders below ``root`` into silver, whatever the types and headers of their files.
+
+    The folders are read as they are. Returns the stored silver rows.
+    """
+    bronze = scan_folders(spark, root)
+    write_silver(bronze, layout.silver, source, at)
+    return tables.read_periods(spark, layout.silver, silver_schema(bronze, source))

@@ -54,19 +54,23 @@ def _as_long(v) -> int | None:
         return None
 
 
+def _result(body: str | None) -> dict | None:
+    """The result object of a reply body, with number literals kept as text."""
+    try:
+        doc = json.loads(body or "", parse_int=_Literal, parse_float=_Literal, parse_constant=_Literal)
+    except ValueError:
+        return None
+    result = doc.get("result") if isinstance(doc, dict) else None
+    return result if isinstance(result, dict) else None
+
+
 def decode_body(body: str | None, fields: tuple[str, ...] | None = API_FIELDS) -> dict | None:
     """One reply body as ``{"total", "records"}``; None when it is not a result.
 
     Records carry the given ``fields``, or with None every field they hold.
     """
-    if body is None:
-        return None
-    try:
-        doc = json.loads(body, parse_int=_Literal, parse_float=_Literal, parse_constant=_Literal)
-    except ValueError:
-        return None
-    result = doc.get("result") if isinstance(doc, dict) else None
-    if not isinstance(result, dict):
+    result = _result(body)
+    if result is None:
         return None
     total = _as_long(result.get("total")) if result.get("total") is not None else None
     recs = result.get("records")
@@ -104,6 +108,24 @@ def decode_page(bodies: pd.Series) -> pd.DataFrame:
     })
 
 
+OPEN_PAGE_TYPE = "records array<struct<record_id bigint, fields array<struct<name string, value string>>>>"
+
+
+@F.pandas_udf(OPEN_PAGE_TYPE)
+def decode_open_page(bodies: pd.Series) -> pd.DataFrame:
+    """Decode reply bodies into records that keep every field with a value, whatever its name."""
+    def records(body: str | None) -> list[dict] | None:
+        held = (_result(body) or {}).get("records")
+        if not isinstance(held, list):
+            return None
+        text = lambda v: str(v) if isinstance(v, str) else json.dumps(v, ensure_ascii=False)
+        return [{"record_id": _as_long(r.get("_id")),
+                 "fields": [{"name": k, "value": text(v)} for k, v in r.items() if v is not None]}
+                for r in held if isinstance(r, dict)]
+
+    return pd.DataFrame({"records": [records(body) for body in bodies]})
+
+
 def is_page(replies: DataFrame) -> Column:
     """A page request: not the count probe."""
     return F.coalesce(~F.col("include_total"), F.lit(True))
@@ -113,7 +135,7 @@ def ok(replies: DataFrame) -> Column:
     return F.col("http_status") == 200
 
 
-def with_pages(replies: DataFrame) -> DataFrame:
+def with_pages(replies: DataFrame, decode=decode_page) -> DataFrame:
     """The reply log with status-200 page bodies decoded into a ``page`` column.
 
     Other replies get a NULL page; bodies are kept only for count probes,
@@ -127,7 +149,7 @@ def with_pages(replies: DataFrame) -> DataFrame:
         "request_id", "run_id", "resource_id", "req_offset", "req_limit", "include_total",
         "requested_at", "http_status",
         F.when(F.col("include_total"), F.col("body")).alias("body"),
-        decode_page(F.when(cond, F.col("body"))).alias("page"))
+        decode(F.when(cond, F.col("body"))).alias("page"))
 
 
 def decoded_pages(replies: DataFrame) -> DataFrame:

@@ -12,15 +12,20 @@ Two shapes carry the same rows:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rxlake.functions.names import normalise_name
+from rxlake.functions.names import normalise_columns, normalise_name
 from rxlake.schema import BRONZE_RECORD_COLUMNS, BRONZE_TYPES, FILE_COLUMNS, RELEASE_PREFIX
 from rxlake.sources.tables import qualified
 
+FOOTERS_AT_ONCE = 16
+
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table, such as a bronze table or a reply log."""
@@ -93,26 +98,65 @@ def scan_layout(spark: SparkSession, root: str, pattern: str = RELEASE_PREFIX +
     )
 
 
+def _alike_files(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
+    """Files by the names and types of their columns, read from their footers."""
+    groups: dict[str, list[str]] = {}
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        for path, columns in zip(paths, pool.map(lambda path: spark.read.parquet(path).schema.json(), paths)):
+            groups.setdefault(columns, []).append(path)
+    return groups
+
+
+def _whole(column: str, dtype: T.DataType) -> Column:
+    """A period as a whole number; NULL where it is a fraction."""
+    c = F.col(column)
+    return F.when(c == F.floor(c), c.cast("long")) if isinstance(dtype, T.FractionalType) else c.try_cast("long")
+
+
 def scan_folders(spark: SparkSession, root: str, pattern: str = RELEASE_PREFIX + "*") -> DataFrame:
     """Read plain release folders, ``<root>/<release>/batch_<n>.parquet``, as one bronze table.
 
-    Each release may spell its headers in its own way and lack columns. A
-    column that is whole in one release and fractional in another reads as
-    DOUBLE; the period always reads as a whole number. The files of one release
-    must agree on their types. One row for each release comes to the driver.
+    Files may spell their headers in different ways, lack columns, and differ in the types
+    of their columns, even within a release: a whole-number column with a missing value may
+    be stored as DOUBLE. Files with the same names and types are scanned together, so there
+    are as many scans as kinds of files. A column that is whole in one kind and DOUBLE in
+    another reads as DOUBLE; the period always reads as a whole number. The driver reads one
+    footer for each file. Raises ``ValueError`` if two headers of a file normalise to the
+    same name, and ``FileNotFoundError`` if no folder matches.
     """
-    files = spark.read.format("binaryFile").load(f"{root}/{pattern}")
-    folders = files.select(F.regexp_replace("path", "/[^/]*$", "").alias("folder")).distinct().orderBy("folder")
-    releases_read = []
-    for row in folders.collect():
-        records = spark.read.option("mergeSchema", "true").parquet(row["folder"])
+    try:
+        files = spark.read.format("binaryFile").load(f"{root}/{pattern}").select("path")
+    except AnalysisException as error:
+        raise FileNotFoundError(f"no release folder matches {root}/{pattern}") from error
+    scans = []
+    for paths in _alike_files(spark, [row["path"] for row in files.orderBy("path").collect()]).values():
+        records = spark.read.parquet(*paths)
+        normalise_columns(records)
         number = F.regexp_extract("_metadata.file_name", r"([0-9]+)\.parquet$", 1)
-        releases_read.append(conform_records(records.withColumns({
-            "resource_id": F.lit(row["folder"].rsplit("/", 1)[-1]),
+        kind = conform_records(records.withColumns({
+            "resource_id": F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1),
             "batch_num": number.try_cast("int"),
             "file_written_at": F.col("_metadata.file_modification_time"),
-        })).withColumn("YEAR_MONTH", F.col("YEAR_MONTH").cast("long")))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), releases_read)
+        }))
+        scans.append(kind.withColumn("YEAR_MONTH", _whole("YEAR_MONTH", kind.schema["YEAR_MONTH"].dataType)))
+    if not scans:
+        raise FileNotFoundError(f"no release folder under {root} matching {pattern} holds a file")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
+
+
+def write_folders(records: DataFrame, root: str, work: str) -> list[str]:
+    """Write each release's rows to its own plain folder, ``<root>/<resource_id>/``.
+
+    Replaces the folders of the releases that ``records`` holds, each as a whole, and leaves
+    all others as they are. The rows are first stored once by release below ``work``, so a
+    failure before that changes nothing. Returns the releases written.
+    """
+    records.repartition("resource_id").write.partitionBy("resource_id").parquet(work)
+    stored = records.sparkSession.read.schema(records.schema).parquet(work)
+    releases_held = [row[0] for row in stored.select("resource_id").distinct().orderBy("resource_id").collect()]
+    for release in releases_held:
+        stored.where(F.col("resource_id") == release).drop("resource_id").write.mode("overwrite").parquet(f"{root}/{release}")
+    return releases_held
 
 
 def glob_to_like(pattern: str) -> str:

@@ -52,7 +52,7 @@ def run_until_caught_up(writer, checkpoint: str) -> None:
         raise q.exception()
 
 
-def _period_filter(periods: list[tuple]) -> F.Column:
+def period_filter(periods: list[tuple]) -> F.Column:
     cond = F.lit(False)
     for y, m in periods:
         cond = cond | (F.col("year").eqNullSafe(F.lit(y)) & F.col("month").eqNullSafe(F.lit(m)))
@@ -94,8 +94,12 @@ class PeriodRebuild:
             self.rebuild(spark, touched)
 
     def rebuild(self, spark: SparkSession, touched: list[tuple]) -> None:
-        staged = spark.read.parquet(self.layout.staging).where(_period_filter(touched))
-        records = staged.drop("batch_id", "year", "month")
+        staged = spark.read.parquet(self.layout.staging).where(period_filter(touched))
+        self.publish(staged.drop("batch_id", "year", "month"), touched)
+
+    def publish(self, records: DataFrame, touched: list[tuple]) -> None:
+        """Replace the periods ``touched`` in every output by what ``records``, all of theirs, give."""
+        spark = records.sparkSession
         silver = silver_from_classified(classify(distinct_records(records)), self.source,
                                         self.at).persist()
         try:
