@@ -36,6 +36,22 @@ def period_month(year_month: str | Column) -> Column:
     return F.substring(_col(year_month).cast("string"), 5, 2).try_cast("int")
 
 
+def in_period(year_month: str | Column, year: int, month: int | None = None) -> Column:
+    """Whether whole-number periods have this ``year`` (and ``month``), as comparisons that a Parquet scan can use.
+
+    Keeps what ``period_year`` and ``period_month`` read from the text: all numbers that begin
+    with the digits of the year and month, or whose last digit alone is the month.
+    """
+    value, largest = _col(year_month), 2**63 - 1
+    low = year if month is None else year * 100 + month
+    high = low + 1
+    found = F.lit(False) if month is None or month > 9 else value == F.lit(year * 10 + month)
+    while low <= largest:
+        found = found | value.between(F.lit(low), F.lit(min(high - 1, largest)))
+        low, high = low * 10, high * 10
+    return found
+
+
 def split_period(df, column: str = "year_month"):
     """Add integer ``year`` and ``month`` columns derived from ``column``."""
     return df.withColumns({"year": period_year(column), "month": period_month(column)})

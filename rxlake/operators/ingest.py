@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 
 from rxlake.functions.values import is_decimal_text, period_month, period_year
 from rxlake.schema import API_FIELDS, API_NUMERIC_FIELDS, BRONZE_TYPES, MONEY, MONEY_LIMIT
+from rxlake.session import new_work_dir
 from rxlake.sources import api
-from rxlake.sources.bronze import write_layout
+from rxlake.sources.bronze import write_folders, write_layout
 from rxlake.sources.paged_api import paged_api_scan
 
 
@@ -200,47 +201,48 @@ def api_records_to_silver(records: DataFrame) -> DataFrame:
 def typed_fields(records: DataFrame) -> DataFrame:
     """API text fields converted to the bronze table's column types.
 
-    Records whose ``NIC`` or ``ACTUAL_COST`` is text that isn't a number are
-    left out: a numeric column could only hold NULL for it, which the cleaning
-    reads as a cost of 0. In other columns such a value becomes NULL; the
-    cleaning then drops records without a period or with no items. Text fields
-    are kept byte for byte.
+    A ``NIC`` or ``ACTUAL_COST`` that isn't a number becomes infinite, which no valid cost is:
+    the record reaches bronze, and the cleaning counts and rejects it. (NULL would count as a
+    cost of 0.) In other columns such a value becomes NULL; the cleaning then drops records
+    without a period or with no items. Text fields are kept byte for byte.
     """
     def number(c: str):
-        return F.when(is_decimal_text(F.col(c)), F.col(c).try_cast("double"))
+        readable = F.when(is_decimal_text(F.col(c)), F.col(c).try_cast("double"))
+        if c in ("NIC", "ACTUAL_COST"):
+            return F.when(F.col(c).isNotNull(), F.coalesce(readable, F.lit(float("inf"))))
+        return readable
 
     def whole(c: str):
         # 18 digits after the point, so that rounding can't turn a value into a whole one.
         v = F.when(is_decimal_text(F.col(c)), F.col(c).try_cast("decimal(38,18)"))
         return F.when(v == F.floor(v), v.try_cast("long"))
 
-    readable = F.lit(True)
-    for c in ("NIC", "ACTUAL_COST"):
-        readable = readable & (F.col(c).isNull() | is_decimal_text(F.col(c)))
     convert = {T.LongType(): whole, T.DoubleType(): number}
-    return records.where(readable).withColumns(
+    return records.withColumns(
         {c: convert[BRONZE_TYPES[c]](c) for c in records.columns if BRONZE_TYPES.get(c) in convert})
 
 
 def write_complete_runs(replies: DataFrame, bronze_root: str, *, typed: bool = False,
                         releases: DataFrame | None = None) -> None:
-    """Write the records of complete runs as their releases' bronze directories.
+    """Write the records of complete runs as their releases' bronze folders.
 
     Only runs whose records cover ids ``1..total`` are written, the latest
-    such run per release; each written release directory is replaced whole,
-    and the directories of incomplete runs stay as they were. Fields are
-    stored as received text, or with ``typed`` converted to the bronze
-    table's types. ``releases`` (a ``resource_id`` column) limits the write
-    to those releases. A file is one counted page.
+    such run per release; each written release folder is replaced whole,
+    and the folders of incomplete runs stay as they were. Fields are stored as
+    received text with the run and record id in ``<bronze_root>/<resource_id>/``,
+    or with ``typed`` converted to the bronze table's types in the release
+    layout, where a file is one counted page. ``releases`` (a ``resource_id``
+    column) limits the write to those releases.
     """
     cov = api_run_coverage(replies).where("complete").select("run_id", "resource_id")
     if releases is not None:
         cov = cov.join(releases.select("resource_id"), "resource_id", "left_semi")
     latest = cov.groupBy("resource_id").agg(F.max("run_id").alias("run_id"))
     pages = api.counted_pages(replies).join(latest.select("run_id"), "run_id", "left_semi")
-    rec = api.page_records(api.numbered_pages(pages), keep=("batch_num", "requested_at"))
-    if typed:
-        rec = typed_fields(rec)
+    if not typed:
+        write_folders(api.page_records(pages), bronze_root, f"{new_work_dir(replies.sparkSession, 'runs')}/records")
+        return
+    rec = typed_fields(api.page_records(api.numbered_pages(pages), keep=("batch_num", "requested_at")))
     write_layout(rec.select("resource_id", "batch_num", F.col("requested_at").alias("file_written_at"),
                             *API_FIELDS), bronze_root)
 

@@ -13,6 +13,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxlake.functions.values import in_period
 from rxlake.operators import (analytics, audits, cleaning, comparisons, history, ingest, modelling, reports,
                               summaries)
 from rxlake.plans import release_load
@@ -38,8 +39,13 @@ def silver(spark: SparkSession, tables_dir: str, at: _dt.datetime | None = None)
     return cleaning.bronze_to_silver(bronze(spark, tables_dir), at=at)
 
 
-def gold(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return summaries.GOLD_BUILDERS[name](silver(spark, tables_dir))
+def gold(spark: SparkSession, tables_dir: str, name: str, year: int | None = None,
+         month: int | None = None) -> DataFrame:
+    """A gold summary; with a period, only that period's records are read and cleaned."""
+    records = bronze(spark, tables_dir)
+    if year is not None:
+        records = records.where(in_period("YEAR_MONTH", year, month))
+    return summaries.GOLD_BUILDERS[name](cleaning.bronze_to_silver(records))
 
 
 def stored_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,54 +137,54 @@ def register_gold_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def month_totals(spark: SparkSession, tables_dir: str, year: int = reports.DEFAULT_YEAR,
                  month: int = reports.DEFAULT_MONTH) -> DataFrame:
-    return reports.month_totals(gold(spark, tables_dir, "practice_summary"), year, month)
+    return reports.month_totals(gold(spark, tables_dir, "practice_summary", year, month), year, month)
 
 
 def top_drugs_month(spark: SparkSession, tables_dir: str, year: int = reports.DEFAULT_YEAR,
                     month: int = reports.DEFAULT_MONTH, k: int = 10) -> DataFrame:
-    return reports.top_drugs_month(gold(spark, tables_dir, "drug_summary"), year, month, k)
+    return reports.top_drugs_month(gold(spark, tables_dir, "drug_summary", year, month), year, month, k)
 
 
 def region_costs_month(spark: SparkSession, tables_dir: str, year: int = reports.DEFAULT_YEAR,
                        month: int = reports.DEFAULT_MONTH) -> DataFrame:
-    return reports.region_costs_month(gold(spark, tables_dir, "regional_trend"), year, month)
+    return reports.region_costs_month(gold(spark, tables_dir, "regional_trend", year, month), year, month)
 
 
 def top_practices_month(spark: SparkSession, tables_dir: str, year: int = reports.DEFAULT_YEAR,
                         month: int = reports.DEFAULT_MONTH, k: int = 10) -> DataFrame:
-    return reports.top_practices_month(gold(spark, tables_dir, "practice_summary"), year, month, k)
+    return reports.top_practices_month(gold(spark, tables_dir, "practice_summary", year, month), year, month, k)
 
 
 def practice_detail_month(spark: SparkSession, tables_dir: str,
                           year: int = reports.DEFAULT_YEAR, month: int = reports.DEFAULT_MONTH,
                           k: int = 20) -> DataFrame:
-    return reports.practice_detail_month(gold(spark, tables_dir, "practice_summary"), year,
+    return reports.practice_detail_month(gold(spark, tables_dir, "practice_summary", year, month), year,
                                          month, k)
 
 
 def top_drugs_year(spark: SparkSession, tables_dir: str, year: int = DEFAULT_REPORT_YEAR,
                    k: int = 10) -> DataFrame:
-    return reports.top_drugs_year(gold(spark, tables_dir, "drug_summary"), year, k)
+    return reports.top_drugs_year(gold(spark, tables_dir, "drug_summary", year), year, k)
 
 
 def monthly_trend(spark: SparkSession, tables_dir: str,
                   year: int = DEFAULT_REPORT_YEAR) -> DataFrame:
-    return reports.monthly_trend(gold(spark, tables_dir, "regional_trend"), year)
+    return reports.monthly_trend(gold(spark, tables_dir, "regional_trend", year), year)
 
 
 def top_practices_year(spark: SparkSession, tables_dir: str, year: int = DEFAULT_REPORT_YEAR,
                        k: int = 10) -> DataFrame:
-    return reports.top_practices_year(gold(spark, tables_dir, "practice_summary"), year, k)
+    return reports.top_practices_year(gold(spark, tables_dir, "practice_summary", year), year, k)
 
 
 def regional_comparison(spark: SparkSession, tables_dir: str,
                         year: int = DEFAULT_REPORT_YEAR) -> DataFrame:
-    return reports.regional_comparison(gold(spark, tables_dir, "regional_trend"), year)
+    return reports.regional_comparison(gold(spark, tables_dir, "regional_trend", year), year)
 
 
 def region_cost_share(spark: SparkSession, tables_dir: str, year: int = reports.DEFAULT_YEAR,
                       month: int = reports.DEFAULT_MONTH) -> DataFrame:
-    return reports.region_cost_share(gold(spark, tables_dir, "regional_trend"), year, month)
+    return reports.region_cost_share(gold(spark, tables_dir, "regional_trend", year, month), year, month)
 
 
 def report_csv_export(spark: SparkSession, tables_dir: str, report: str = "top_drugs_month",
@@ -190,9 +196,9 @@ def report_csv_export(spark: SparkSession, tables_dir: str, report: str = "top_d
     """
     layout = Layout(new_work_dir(spark, "report"))
     write_silver(bronze(spark, tables_dir), layout.silver)
-    names = build_gold(spark, tables.read_periods(spark, layout.silver), layout,
-                       _own_database(spark, layout))
     source, fn = reports.REPORTS[report]
+    names = build_gold(spark, tables.read_periods(spark, layout.silver), layout,
+                       _own_database(spark, layout), names=(source,))
     result = fn(spark.table(names[source]), **params)
     run = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return tables.write_csv_result(result, f"{layout.results}/{report}/{run}")

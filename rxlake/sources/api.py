@@ -46,6 +46,18 @@ class _Literal(str):
     """A JSON number kept as the text it was written as."""
 
 
+def _text(v) -> str:
+    """A field's value as text: a string as it is, anything else as JSON with its numbers as written."""
+    def written(x) -> str:
+        if isinstance(x, _Literal):
+            return str(x)
+        if isinstance(x, dict):
+            return "{" + ", ".join(f"{json.dumps(k, ensure_ascii=False)}: {written(y)}" for k, y in x.items()) + "}"
+        return f"[{', '.join(map(written, x))}]" if isinstance(x, list) else json.dumps(x, ensure_ascii=False)
+
+    return str(v) if isinstance(v, str) else written(v)
+
+
 def _as_long(v) -> int | None:
     try:
         d = float(v)
@@ -93,7 +105,7 @@ def decode_body(body: str | None, fields: tuple[str, ...] | None = API_FIELDS) -
                 elif isinstance(v, str):
                     row[f], row[f + "__kind"] = v, STRING
                 else:
-                    row[f], row[f + "__kind"] = json.dumps(v, ensure_ascii=False), STRING
+                    row[f], row[f + "__kind"] = _text(v), STRING
         out.append(row)
     return {"total": total, "records": out}
 
@@ -108,7 +120,9 @@ def decode_page(bodies: pd.Series) -> pd.DataFrame:
     })
 
 
-OPEN_PAGE_TYPE = "records array<struct<record_id bigint, fields array<struct<name string, value string>>>>"
+_FIELD_TYPE = T.StructType([T.StructField("name", T.StringType()), T.StructField("value", T.StringType())])
+_OPEN_RECORD_TYPE = T.StructType([T.StructField("record_id", T.LongType()), T.StructField("fields", T.ArrayType(_FIELD_TYPE))])
+OPEN_PAGE_TYPE = T.StructType([T.StructField("records", T.ArrayType(_OPEN_RECORD_TYPE))])
 
 
 @F.pandas_udf(OPEN_PAGE_TYPE)
@@ -118,9 +132,8 @@ def decode_open_page(bodies: pd.Series) -> pd.DataFrame:
         held = (_result(body) or {}).get("records")
         if not isinstance(held, list):
             return None
-        text = lambda v: str(v) if isinstance(v, str) else json.dumps(v, ensure_ascii=False)
         return [{"record_id": _as_long(r.get("_id")),
-                 "fields": [{"name": k, "value": text(v)} for k, v in r.items() if v is not None]}
+                 "fields": [{"name": k, "value": _text(v)} for k, v in r.items() if v is not None]}
                 for r in held if isinstance(r, dict)]
 
     return pd.DataFrame({"records": [records(body) for body in bodies]})

@@ -198,6 +198,27 @@ def register_bronze(spark: SparkSession, root: str, name: str = "bronze",
     return view
 
 
+def register_folders(spark: SparkSession, root: str, name: str = "bronze", database: str | None = None) -> str:
+    """Publish the plain release folders ``<root>/EPD_*/`` as one table partitioned by ``resource_id``.
+
+    Column sets are merged; a column that a release lacks reads as NULL there. All releases
+    must store a column in one type, as ``write_folders`` does for rows of one table. The
+    table can be registered again when folders were added. Returns its qualified name.
+    """
+    columns = spark.read.option("mergeSchema", "true").parquet(f"{root}/{RELEASE_PREFIX}*").schema.fields
+    files = spark.read.format("binaryFile").load(f"{root}/{RELEASE_PREFIX}*")
+    folders = files.select(F.regexp_replace("path", "/[^/]*$", "").alias("folder")).distinct().orderBy("folder")
+    table = qualified(name, database)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    listed = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns)
+    spark.sql(f"CREATE TABLE {table} ({listed}, `resource_id` string) USING parquet PARTITIONED BY (`resource_id`) "
+              f"LOCATION '{root}'")
+    for row in folders.collect():
+        release = row["folder"].rsplit("/", 1)[-1]
+        spark.sql(f"ALTER TABLE {table} ADD PARTITION (resource_id = '{release}') LOCATION '{row['folder']}'")
+    return table
+
+
 def registered_columns(spark: SparkSession, name: str) -> DataFrame:
     """Column names and Spark SQL type names of a registered table or view."""
     fields = spark.table(name).schema.fields

@@ -91,12 +91,12 @@ def test_complete_runs_written_as_text_bronze(spark, scratch):
     complete = _log(spark, [(0, list(range(1, 11)), 200), (10, list(range(11, 16)), 200)],
                     total=15)
     ingest.write_complete_runs(complete, f"{scratch}/bronze")
-    stored = spark.read.parquet(f"{scratch}/bronze")
-    assert stored.count() == 15
-    assert dict(stored.dtypes)["ITEMS"] == "string"
+    stored = spark.read.parquet(f"{scratch}/bronze/EPD_*")
+    assert stored.count() == 15 and {r.run_id for r in stored.collect()} == {1}
+    assert dict(stored.dtypes)["ITEMS"] == "string" and "record_id" in stored.columns
     short = _log(spark, [(0, [1, 2], 200)], total=15, run=2)
     ingest.write_complete_runs(short, f"{scratch}/bronze")
-    assert spark.read.parquet(f"{scratch}/bronze").count() == 15
+    assert spark.read.parquet(f"{scratch}/bronze/EPD_*").count() == 15
 
 
 def test_pages_are_numbered_before_their_records_are_unpacked(spark):
@@ -117,6 +117,8 @@ def test_unreadable_values_are_not_stored_as_missing(spark):
     df = spark.createDataFrame(rows, "record_id long, run_id long, resource_id string, YEAR_MONTH string,"
                                " ITEMS string, NIC string, ACTUAL_COST string").selectExpr(
         "*", *[f"string(record_id) AS {f}" for f in fields])
+    rejects = cleaning.bronze_rejects(ingest.typed_fields(df).drop("record_id", "run_id"))
+    assert sorted(r.bnf_code for r in rejects.collect()) == sorted(str(i + 2) for i in range(len(odd)))
     for silver in (ingest.api_records_to_silver(df),
                    cleaning.bronze_to_silver(ingest.typed_fields(df).drop("record_id", "run_id"))):
         assert sorted((r.bnf_code, r.items, float(r.nic)) for r in silver.collect()) == [("0", 5, 1.5), ("1", 5, 0.0)]
