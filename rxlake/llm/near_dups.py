@@ -39,7 +39,7 @@ SKETCH = ("doc_id long, n_shingles long, set_a long, set_b long, "
           "bands array<long>, signature binary")
 CHECKED = ("centre long, member long, n_centre long, n_member long, n_common long, edits array<long>")
 BLOCK = 256
-SIGNATURE_BLOCK = 1024
+SIGNATURE_BLOCK = 2048
 FEW = 8
 
 
@@ -188,8 +188,9 @@ def _pairer(floor: float, alike: float):
         """Pairs that lead to every link between two blocks of one bucket.
 
         A document with many likely links becomes a centre: links between documents
-        near it follow from its pairs with them. All other likely links are pairs. Least
-        ids come first, so that the same documents become centres in many buckets.
+        near it that have links left follow from its pairs with them. All other likely
+        links are pairs. Least ids come first, so that the same documents become centres
+        in many buckets.
         """
         for batch in batches:
             centres, members = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -202,7 +203,8 @@ def _pairer(floor: float, alike: float):
                 links = (same >= linked) & (a[:, None] != b)
                 for i in np.flatnonzero(links.sum(axis=1) > FEW):
                     if links[i].sum() > FEW:
-                        own, around = _agreements(x[i:i + 1], x)[0] >= near, same[i] >= near
+                        own = (_agreements(x[i:i + 1], x)[0] >= near) & links.any(axis=1)
+                        around = (same[i] >= near) & links.any(axis=0)
                         for ids in (a[own], b[around]):
                             centres.append(np.full(len(ids), a[i]))
                             members.append(ids)
