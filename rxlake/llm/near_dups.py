@@ -124,6 +124,11 @@ def _alike(common, union, percent: int):
     return 100 * common >= percent * union
 
 
+def _linked(percent: int) -> Column:
+    """Whether a confirmed pair is a link."""
+    return _alike(F.col("n_common"), F.col("n_centre") + F.col("n_member") - F.col("n_common"), percent)
+
+
 def _shared(edits: list[np.ndarray], k: int) -> np.ndarray:
     """For each of the first ``k`` arrays and each of the others, the number of common values."""
     values, places, counts = np.unique(np.concatenate(edits), return_inverse=True, return_counts=True)
@@ -275,17 +280,20 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
 def _links_around_centres(near: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links between groups of documents around one centre that their centre doesn't join.
 
-    Blocks hold about 256 documents, so no task gets a whole centre's documents.
+    A document linked to its centre is in the centre's group, so only the others can be
+    apart from it, and only centres with such documents are looked at. Blocks hold about
+    256 documents, so no task gets a whole centre's documents.
     """
-    sides = near.select("centre", "member").join(
-        groups.select(F.col("node").alias("member"), "component"), "member", "left").join(
-        groups.select(F.col("node").alias("centre"), F.col("component").alias("own")), "centre", "left")
-    component = F.coalesce("component", "member")
-    sides = stored(sides.select("centre", "member", component.alias("component"),
-                                (component != F.coalesce("own", "centre")).alias("apart")), "sides")
-    around = sides.groupBy("centre").agg(F.count("*").alias("n"), F.count_if("apart").alias("n_apart")).where(
-        "n > 1 and n_apart > 0")
-    of = stored(near.join(sides.join(around, "centre"), ["centre", "member"]), "around-centres")
+    group_of = lambda node, name: groups.select(F.col("node").alias(node), F.col("component").alias(name))
+    unlinked = near.where(~_linked(percent)).select("centre", "member")
+    apart = (unlinked.join(group_of("member", "component"), "member", "left").join(group_of("centre", "own"), "centre", "left")
+             .select("centre", F.coalesce("own", "centre").alias("own"), F.coalesce("component", "member").alias("component"))
+             .where("component <> own"))
+    around = apart.groupBy("centre", "own").agg(F.count("*").alias("n_apart")).join(
+        near.groupBy("centre").agg(F.count("*").alias("n")).where("n > 1"), "centre")
+    component = F.when(_linked(percent), F.col("own")).otherwise(F.coalesce("component", "member"))
+    of = near.join(stored(around, "around"), "centre").join(group_of("member", "component"), "member", "left")
+    of = stored(of.withColumn("component", component).withColumn("apart", F.col("component") != F.col("own")), "around-centres")
     document = F.struct("component", "n_member", "n_common", "edits")
 
     blocks = lambda rows, n, name: _blocks(rows, ["centre", "n_centre"], n, BLOCK, document, name)
@@ -319,10 +327,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         sets.select(F.col("lead").alias("doc_id")).distinct(), "doc_id").select("doc_id", "bands", "signature")
 
     pairs = stored(_candidates(leads, percent), "pairs")
-    union = F.col("n_centre") + F.col("n_member") - F.col("n_common")
     near = stored(_confirmed(texts, pairs, shingle), "near")
-    links = near.where(_alike(F.col("n_common"), union, percent)).select(
-        F.col("centre").alias("a"), F.col("member").alias("b"))
+    links = near.where(_linked(percent)).select(F.col("centre").alias("a"), F.col("member").alias("b"))
     groups = connected_components(links)
     further = connected_components(_links_around_centres(near, groups, percent))
 
