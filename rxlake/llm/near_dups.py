@@ -233,29 +233,32 @@ def _candidates(leads: DataFrame, percent: int) -> DataFrame:
     # Documents that are linked to each other and near a centre are both compared around
     # it. Estimates of linked documents stay within 0.15 of the threshold.
     floor, alike = percent / 100 - 0.2, percent / 100 - 0.15
-    keys = leads.select(F.col("doc_id").alias("member"), F.explode("bands").alias("bucket"))
-    centres = (keys.groupBy("bucket").agg(F.min("member").alias("centre"), F.count("*").alias("n"))
+    keys_of = lambda docs: docs.select(F.col("doc_id").alias("member"), F.explode("bands").alias("bucket"))
+    centres = (keys_of(leads).groupBy("bucket").agg(F.min("member").alias("centre"), F.count("*").alias("n"))
                .where("n > 1").select("bucket", "centre"))
-    paired = lambda members: members.join(centres, "bucket").where("member <> centre")
     of = lambda name: leads.select(F.col("doc_id").alias(name), F.col("signature").alias(f"{name}_signature"))
-    rate = lambda pairs, least: (
-        pairs.select("centre", "member").distinct().join(of("centre"), "centre").join(of("member"), "member")
-        .select("centre", "member", (agreement("centre_signature", "member_signature") >= least).alias("near")))
+
+    def rated_pairs(docs: DataFrame, least: float) -> DataFrame:
+        """Each document with each centre of its buckets, once, and whether they are near."""
+        pairs = (keys_of(docs).join(centres, "bucket").where("member <> centre")
+                 .groupBy("centre", "member").agg(F.collect_list("bucket").alias("buckets")))
+        near = agreement("centre_signature", "member_signature") >= least
+        return pairs.join(of("centre"), "centre").join(of("member"), "member").select(
+            "centre", "member", "buckets", "member_signature", near.alias("near"))
 
     # The buckets of one large group of like documents have different least ids. A bucket
     # takes over the least centre that its own is like, so that most of them share one.
-    leading = keys.join(centres.select(F.col("centre").alias("member")), "member", "left_semi")
-    closer = (rate(paired(leading), percent / 100)
+    leading = leads.join(centres.select(F.col("centre").alias("doc_id")), "doc_id", "left_semi")
+    closer = (rated_pairs(leading, percent / 100)
               .where("near").groupBy("member").agg(F.min("centre").alias("closer")).withColumnRenamed("member", "centre"))
     centres = stored(centres.join(closer, "centre", "left").select("bucket", F.coalesce("closer", "centre").alias("centre")),
                      "centres")
-    shared = stored(paired(keys), "shared")
-    rated = stored(rate(shared, floor), "rated")
+    rated = stored(rated_pairs(leads, floor), "rated")
 
-    rest = shared.join(rated, ["centre", "member"]).select("bucket", "member", "near")
+    rest = rated.select(F.explode("buckets").alias("bucket"), "member", "member_signature", "near")
     sizes = rest.groupBy("bucket").agg(F.count("*").alias("n"), F.count_if(~F.col("near")).alias("n_far")).where(
         "n > 1 and n_far > 0")
-    rest = stored(rest.join(sizes, "bucket").join(of("member"), "member"), "far-from-centres")
+    rest = stored(rest.join(sizes, "bucket"), "far-from-centres")
     document = F.struct("member", "member_signature")
     further = (_blocks(rest.where("not near"), ["bucket"], "n_far", SIGNATURE_BLOCK, document, "far")
                .join(_blocks(rest, ["bucket"], "n", SIGNATURE_BLOCK, document, "others"), "bucket")
