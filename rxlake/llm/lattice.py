@@ -157,7 +157,8 @@ def score_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_c
     pieces = piece_scores(words, n_ends, model)
     table = stored(score_words(words, pieces), "word-scores")
 
-    common = table.orderBy(F.desc("n"), "hash").limit(COMMON_WORDS).toPandas().sort_values("hash")
+    # Stored first: a limited sort that is fetched directly sends every task's rows to the driver.
+    common = stored(table.orderBy(F.desc("n"), "hash").limit(COMMON_WORDS), "common-words").toPandas().sort_values("hash")
     known = docs.sparkSession.sparkContext.broadcast(
         tuple(common[c].to_numpy() for c in ("hash", "n_train", "log_p")))
     end_score, whole = pieces[END] / math.log(10), math.log10(train_tokens + 0.5 * (distinct + 1))

@@ -12,6 +12,7 @@ social security number, a date of birth) may need context.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 THRESHOLD = 0.5
 CONTEXT_CHARS = 40
+CHUNK = 500  # characters; texts are cut into chunks to read the context of a span from
+BLOCK = 256  # matches whose places are found together
 
 
 @dataclass(frozen=True)
@@ -105,22 +108,46 @@ def _valid(kind: str, span: Column) -> Column:
     return F.lit(True)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to ``value``, which is computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(lengths: Column, first: Column) -> Column:
+    """``first`` plus the sum of all lengths before each. Copies its result for each length."""
+    def step(done: Column, length: Column) -> Column:
+        return F.struct((done["end"] + length).alias("end"), F.concat(done["ends"], F.array(done["end"])).alias("ends"))
+
+    none = F.struct(first.alias("end"), F.array().cast("array<int>").alias("ends"))
+    return F.aggregate(lengths, none, step, lambda done: done["ends"])
+
+
 def _starts(pieces: Column, matches: Column) -> Column:
-    """Where each match begins, in code points, from the matches and the pieces between them."""
-    def step(done: Column, i: Column) -> Column:
-        start = done["end"] + F.length(F.get(pieces, i))
-        return F.struct((start + F.length(F.get(matches, i))).alias("end"),
-                        F.concat(done["starts"], F.array(start)).alias("starts"))
+    """Where each match begins, in code points, from the matches and the pieces between them.
+
+    Lengths are added up in blocks, and blocks in turn, so that texts with very many
+    matches don't copy long arrays for each.
+    """
+    before = F.slice(pieces, F.lit(1), F.size(matches))
+    lengths = F.zip_with(before, matches, lambda piece, match: F.length(piece) + F.length(match))
+    cut = lambda all_of: F.transform(F.sequence(F.lit(0), F.size(all_of) - 1, F.lit(BLOCK)),
+                                     lambda i: F.slice(all_of, i + 1, F.lit(BLOCK)))
+    total = lambda block: F.aggregate(block, F.lit(0), lambda x, y: x + y)
+    ends = _let(_let(lengths, cut), lambda blocks: F.flatten(
+        F.zip_with(blocks, _running(F.transform(blocks, total), F.lit(0)), _running)))
+    return F.zip_with(ends, before, lambda end, piece: end + F.length(piece))
+
 
-    none = F.struct(F.lit(0).alias("end"), F.array().cast("array<int>").alias("starts"))
-    return F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), none, step, lambda done: done["starts"])
+def _part(chunks: Column, first: Column, length: Column) -> Column:
+    """Characters of a text from ``first`` on, at most CHUNK, read from its chunks."""
+    chunk = F.floor(first / CHUNK).cast("int")
+    return F.substring(F.concat_ws("", F.get(chunks, chunk), F.get(chunks, chunk + 1)), first % CHUNK + 1, length)
 
 
-def _scored(text: Column, rank: int, kind: Kind, start: Column, found: Column) -> Column:
+def _scored(chunks: Column, rank: int, kind: Kind, start: Column, found: Column) -> Column:
     end = start + F.length(found)
     first = F.greatest(start - CONTEXT_CHARS, F.lit(0))
-    near = F.lower(F.concat_ws(" ", F.substring(text, first + 1, start - first),
-                               F.substring(text, end + 1, F.lit(CONTEXT_CHARS))))
+    near = F.lower(F.concat_ws(" ", _part(chunks, first, start - first), _part(chunks, end, F.lit(CONTEXT_CHARS))))
     score = F.lit(kind.score) + F.when(near.rlike(kind.supports), 0.3).otherwise(0.0)
     if kind.opposes:
         score = score - F.when(near.rlike(kind.opposes), 0.3).otherwise(0.0)
@@ -147,11 +174,11 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.when(F.size(k.name) > 0, F.split("text", k.pattern, -1)).alias(f"{k.name}_pieces") for k in kinds])
     out = out.select("*", *[
         F.when(F.size(k.name) > 0, _starts(F.col(f"{k.name}_pieces"), F.col(k.name))).alias(f"{k.name}_starts")
-        for k in kinds])
+        for k in kinds], F.regexp_extract_all("text", F.lit(f"(?s).{{1,{CHUNK}}}+"), F.lit(0)).alias("chunks"))
 
     def spans(rank: int, kind: Kind) -> Column:
         found = F.zip_with(F.coalesce(f"{kind.name}_starts", F.array().cast("array<int>")), kind.name,
-                           lambda start, match: _scored(F.col("text"), rank, kind, start, match))
+                           lambda start, match: _scored(F.col("chunks"), rank, kind, start, match))
         return F.filter(found, lambda span: span["score"] >= THRESHOLD)
 
     return out.select("doc_id", F.sort_array(F.concat(*[spans(i, k) for i, k in enumerate(kinds)])).alias("spans"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rxlake.llm import (bpe, collocations, exact_dups, lattice, mixing, near_dups, packed_ids, pii, quality,
                         secret_scan, sharding, token_totals)
+from rxlake.llm.store import stored
 from rxlake.session import new_work_dir
 
 
@@ -71,12 +72,23 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_totals_by_source(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents and tokens by source, language and version of the tokenizer."""
-    docs = _documents(spark, folder)
+    """Documents and tokens by source, language and version of the tokenizer, after a revision.
+
+    All documents are counted first. The revision then strips white space from both ends of
+    texts and deletes documents without any text. Only these documents are counted again. Its
+    batch is committed twice, as a repeated job would do, and counts once.
+    """
+    docs = _documents(spark, folder).withColumn("text", F.coalesce("text", F.lit("")))
+    stripped = F.btrim("text", F.lit(" \t\n\v\f\r"))
+    before = docs.where((stripped != F.col("text")) | (stripped == ""))
+    after = before.withColumn("text", stripped).where("text <> ''")
     totals = token_totals.TokenTotals(spark, new_work_dir(spark, "token-totals"))
     for version in ("byte_bpe_50k", "byte_bpe_multi_50k"):
-        counted = token_totals.count_tokens(docs, _tokenizer(f"{version}.tiktoken"), version)
-        totals.commit(f"documents-{version}", token_totals.inserted(counted))
+        count = lambda rows: token_totals.count_tokens(rows, _tokenizer(f"{version}.tiktoken"), version)
+        totals.commit(f"documents-{version}", token_totals.inserted(count(docs)))
+        revision = stored(token_totals.changed(count(before), count(after)), "revision")
+        for _ in range(2):
+            totals.commit(f"stripped-{version}", revision)
     return totals.totals()
 
 
