@@ -14,9 +14,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from rxlake.functions.values import in_period
-from rxlake.operators import (analytics, audits, cleaning, comparisons, history, ingest, modelling, reports,
-                              summaries)
-from rxlake.plans import release_load
+from rxlake.operators import (activity, analytics, audits, cleaning, comparisons, history, ingest, modelling,
+                              reports, summaries)
+from rxlake.plans import release_load, star_schema
 from rxlake.plans.refresh import Layout, build_gold, write_silver
 from rxlake.session import new_work_dir
 from rxlake.sources import api, tables
@@ -349,6 +349,23 @@ def regional_cost_change_drivers(spark: SparkSession, tables_dir: str) -> DataFr
     return comparisons.regional_cost_change_drivers(silver(spark, tables_dir))
 
 
+def practices_in_period(spark: SparkSession, tables_dir: str, lengths: tuple[int, ...] = (1, 3, 12)) -> DataFrame:
+    """Distinct practices of spans of months, counted from a stored monthly summary."""
+    path = f"{new_work_dir(spark, 'practices-by-month')}/monthly"
+    monthly = tables.materialize(activity.monthly_practices(stored_silver(spark, tables_dir)), path)
+    return activity.practices_in_period(monthly, lengths)
+
+
+def persistent_high_prescribers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.persistent_high_prescribers(silver(spark, tables_dir))
+
+
+def prescribing_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts and dimensions, written and registered; returns the facts with their dimension values."""
+    layout = Layout(new_work_dir(spark, "star"))
+    return star_schema.publish(stored_silver(spark, tables_dir), layout.root, _own_database(spark, layout))
+
+
 def historical_release_load(spark: SparkSession, tables_dir: str, first: int = 202301, last: int = 202512) -> DataFrame:
     """Fields of all records of the releases between two periods, read back from their stored folders."""
     root = f"{new_work_dir(spark, 'releases')}/bronze"
