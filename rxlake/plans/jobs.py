@@ -14,8 +14,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from rxlake.functions.values import in_period
-from rxlake.operators import (activity, analytics, audits, cleaning, comparisons, history, ingest, modelling,
-                              reports, summaries)
+from rxlake.operators import (activity, analytics, audits, cleaning, comparisons, corrections, history, ingest,
+                              modelling, reports, summaries)
 from rxlake.plans import release_load, star_schema
 from rxlake.plans.refresh import Layout, build_gold, write_silver
 from rxlake.session import new_work_dir
@@ -307,6 +307,10 @@ def api_records_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.api_records_to_silver(api.api_records(replies(spark, tables_dir)))
 
 
+def release_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return corrections.release_corrections(decoded_log(spark, tables_dir))
+
+
 def api_pages_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw record rows of every run; complete runs are also written as bronze."""
     layout = Layout(new_work_dir(spark, "ingest"))
