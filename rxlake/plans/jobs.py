@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxlake.functions.values import in_period
 from rxlake.operators import (activity, analytics, audits, cleaning, comparisons, corrections, history, ingest,
-                              modelling, reports, summaries)
+                              modelling, reports, similarity, summaries)
 from rxlake.plans import release_load, star_schema
 from rxlake.plans.refresh import Layout, build_gold, write_silver
 from rxlake.session import new_work_dir
@@ -364,6 +364,13 @@ def persistent_high_prescribers(spark: SparkSession, tables_dir: str) -> DataFra
     return activity.persistent_high_prescribers(silver(spark, tables_dir))
 
 
+def practice_similarity_components(spark: SparkSession, tables_dir: str, year: int = DEFAULT_REPORT_YEAR,
+                                   threshold: float = 0.95) -> DataFrame:
+    """Practices with nearly the same prescribing in a year; only that year's records are read."""
+    records = bronze(spark, tables_dir).where(in_period("YEAR_MONTH", year, None))
+    return similarity.practice_similarity_components(cleaning.bronze_to_silver(records), year, threshold)
+
+
 def prescribing_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facts and dimensions, written and registered; returns the facts with their dimension values."""
     layout = Layout(new_work_dir(spark, "star"))

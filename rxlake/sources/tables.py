@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxlake.schema import PERIOD
+from rxlake.session import new_work_dir
 
 
 def write_periods(df: DataFrame, path: str, *, dynamic: bool = False,
@@ -50,6 +51,11 @@ def materialize(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def stored_copy(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` in a fresh folder below the shared checkpoint folder and return the stored copy."""
+    return materialize(df, f"{new_work_dir(df.sparkSession, name)}/{name}")
+
+
 def read_periods(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a period-partitioned table; ``schema`` lets an empty table be read."""
     reader = spark.read
