@@ -31,6 +31,7 @@ GPT_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 
 MEMORY_WORDS = 500_000  # words remembered by a worker process
 QUERY_WORDS = 5_000  # words contracted or joined by one query
+LONG_WORD = 300  # bytes from which a word is contracted in fewer, dearer rounds
 BATCH_BYTES = 1_000_000  # text encoded at a time
 BATCH_TOKENS = 300_000  # ids decoded at a time
 
@@ -55,6 +56,38 @@ WITH RECURSIVE rounds AS (
 SELECT round, place, merge // 4294967296 AS token, gone FROM rounds WHERE place = merge % 4294967296 ORDER BY round
 """
 
+# The same for one long word, in fewer rounds: a round merges the pair of lowest rank
+# wherever it stands, from left to right. Such pairs in a row share tokens, so every other
+# one merges. A merged token may form a pair of still lower rank with a neighbour, which
+# would be next in turn. The round ends with the first merge that does.
+_CONTRACT_LONG = """
+WITH RECURSIVE rounds AS (
+  SELECT 0 AS round, place, token, NULL::BIGINT AS merged, NULL::BIGINT AS gone, false AS ends FROM start
+  UNION ALL
+  (WITH tokens AS (SELECT round, place, coalesce(merged, token) AS token FROM rounds WHERE NOT ends),
+   pairs AS (
+     SELECT *, row_number() OVER line AS i, lead(place) OVER line AS next_place,
+            token * 4294967296 + lead(token) OVER line AS pair
+     FROM tokens WINDOW line AS (ORDER BY place)),
+   ranked AS (SELECT pairs.*, rank, min(rank) OVER () AS lowest FROM pairs LEFT JOIN merges USING (pair)),
+   runs AS (
+     SELECT *, coalesce(rank = lowest, false)
+            AND (i - coalesce(max(CASE WHEN rank = lowest THEN NULL ELSE i END) OVER (ORDER BY i), 0)) % 2 = 1 AS starts
+     FROM ranked WHERE lowest IS NOT NULL),
+   sides AS (
+     SELECT *, CASE WHEN lag(starts, 2) OVER line THEN lowest ELSE lag(token) OVER line END * 4294967296 + lowest AS before,
+            lowest * 4294967296 + lead(token, 2) OVER line AS after
+     FROM runs WINDOW line AS (ORDER BY i)),
+   last AS (
+     SELECT min(i) AS i FROM (SELECT i, lowest, unnest([before, after]) AS pair FROM sides WHERE starts)
+     JOIN merges USING (pair) WHERE rank < lowest),
+   chosen AS (SELECT sides.*, starts AND sides.i <= coalesce(last.i, sides.i) AS merges_here FROM sides, last)
+   SELECT round + 1, place, token, CASE WHEN merges_here THEN lowest END, CASE WHEN merges_here THEN next_place END,
+          coalesce(lag(merges_here) OVER (ORDER BY i), false)
+   FROM chosen))
+SELECT round, place, merged AS token, gone FROM rounds WHERE merged IS NOT NULL ORDER BY round
+"""
+
 _JOIN_BYTES = """
 SELECT string_agg(piece, '' ORDER BY place) AS text FROM tokens JOIN vocabulary USING (token) GROUP BY word ORDER BY word
 """
@@ -95,11 +128,11 @@ class Codec:
         finally:
             self.db.unregister(name)
 
-    def _contract(self, words: list[bytes]) -> list[bytes]:
+    def _contract(self, words: list[bytes], query: str = _CONTRACT) -> list[bytes]:
         """The tokens of each word, as packed 32-bit integers."""
         lengths = np.array([len(w) for w in words])
         token = self.of_byte[np.frombuffer(b"".join(words), dtype=np.uint8)]
-        merges = self._query(_CONTRACT, "start", word=np.repeat(np.arange(len(words)), lengths),
+        merges = self._query(query, "start", word=np.repeat(np.arange(len(words)), lengths),
                              place=np.arange(len(token)), token=token)
         rounds, place, merged, gone = (merges.column(i).to_numpy() for i in range(4))
         for part in np.split(np.arange(len(rounds)), np.flatnonzero(np.diff(rounds)) + 1):
@@ -120,6 +153,9 @@ class Codec:
                 rest.append(piece)
             else:
                 pieces[piece] = np.int32(rank).tobytes()
+        long = [piece for piece in rest if len(piece.encode()) >= LONG_WORD]
+        pieces.update((piece, self._contract([piece.encode()], _CONTRACT_LONG)[0]) for piece in long)
+        rest = [piece for piece in rest if piece not in pieces]
         for i in range(0, len(rest), QUERY_WORDS):
             part = rest[i:i + QUERY_WORDS]
             pieces.update(zip(part, self._contract([piece.encode() for piece in part])))
@@ -185,7 +221,7 @@ def encode(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: st
     ``rank_path`` is a byte-level rank file, read by the calling process. ``pattern``
     cuts a text into pieces that are encoded separately; it must keep a single space
     with what follows it. NULL and empty texts have no ids. Rows are independent, so
-    NULL and repeated ids are kept. A piece's time grows with the square of its length.
+    NULL and repeated ids are kept. A piece takes as many rounds as it has different merges.
     """
     rank_file = _read(rank_path)
 

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from rxlake.llm.components import connected_components
+from rxlake.functions.components import connected_components
 from rxlake.llm.store import small_batches, stored
 from rxlake.llm.word_hashes import U64, coefficients, mix, shingle_sets
 
@@ -273,7 +273,7 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     """
     ids = pairs.select(F.col("centre").alias("doc_id")).unionByName(
         pairs.select(F.col("member").alias("doc_id"))).distinct()
-    needed = stored(texts.join(ids.hint("merge"), "doc_id"), "pair-texts")
+    needed = stored(texts.join(ids.hint("merge"), "doc_id").distinct(), "pair-texts")
     text_of = lambda name: needed.select(F.col("doc_id").alias(name), F.col("text").alias(f"{name}_text"))
     return (pairs.join(text_of("member"), "member").join(text_of("centre"), "centre")
             .select("centre", "member", "centre_text", "member_text")
@@ -327,13 +327,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     same_set = ["n_shingles", "set_a", "set_b"]
     sets = sketches.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("lead"))
     leads = sketches.where("n_shingles > 0").join(
-        sets.select(F.col("lead").alias("doc_id")).distinct(), "doc_id").select("doc_id", "bands", "signature")
+        sets.select(F.col("lead").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id", *same_set]).select("doc_id", "bands", "signature")
 
     pairs = stored(_candidates(leads, percent), "pairs")
     near = stored(_confirmed(texts, pairs, shingle), "near")
     links = near.where(_linked(percent)).select(F.col("centre").alias("a"), F.col("member").alias("b"))
-    groups = connected_components(links)
-    further = connected_components(_links_around_centres(near, groups, percent))
+    groups = connected_components(links, stored)
+    further = connected_components(_links_around_centres(near, groups, percent), stored)
 
     groups = groups.join(further.select(F.col("node").alias("component"), F.col("component").alias("outer")),
                          "component", "left").select("node", F.coalesce("outer", "component").alias("component"))

@@ -1,15 +1,18 @@
 """Each operation on small made-up rows, compared with plain Python versions."""
 
+import os
 import random
 import zlib
 
 import numpy as np
 import plain
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
+from rxlake.functions.components import connected_components
 from rxlake.llm import bpe, exact_dups, lattice, mixing, near_dups, packed_ids, pii, quality, sharding, token_totals
-from rxlake.llm.components import connected_components
+from rxlake.llm.store import stored
 from rxlake.llm.word_hashes import shingle_sets
 from rxlake.session import new_work_dir
 
@@ -91,7 +94,7 @@ def test_signatures_estimate_similarity():
 
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(5, 5), (None, 3)]
-    groups = by_id(connected_components(spark.createDataFrame(links, "a long, b long")))
+    groups = by_id(connected_components(spark.createDataFrame(links, "a long, b long"), stored))
     assert groups == {**{i: (100,) for i in range(100, 161)}, **{i: (7,) for i in [7, *range(200, 260)]}}
 
 
@@ -273,3 +276,24 @@ def test_repeated_rows_and_missing_ids_have_defined_results(spark):
     path = new_work_dir(spark, "repeated-ids")
     packed_ids.write_ids(df, plain.tokenizer_file("word_bpe_49k.json"), path)
     assert packed_ids.read_ids(spark, path).count() == 5
+
+
+def test_long_runs_of_letters_match_the_library():
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken"
+    with open(path, "rb") as file:
+        codec = bpe.Codec(file.read(), bpe.GPT_SPLIT)
+    library = tiktoken.Encoding("made", pat_str=bpe.GPT_SPLIT, mergeable_ranks=codec.ranks, special_tokens={})
+    letters = random.Random(8)
+    for alphabet in ("a", "ab", "acgt", "aeinrst", "éàab", "日本語中文字"):
+        for n in (100, 299, 301, 700, 20_000 if len(alphabet) < 5 else 2_000):
+            word = "".join(letters.choices(alphabet, k=n))
+            assert codec.encode([word.encode()])[0].tolist() == library.encode_ordinary(word)
+
+
+def test_near_duplicates_with_ids_repeated_hundreds_of_times(spark):
+    # Made-up texts: two that differ in one word, and one of its own.
+    other = " ".join(LONG[:150] + ["changed"] + LONG[151:])
+    rows = [(1, " ".join(LONG)), (2, other), (3, "one two three four five six")] * 400
+    found = near_dups.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.groupBy("doc_id", "component_id").count().orderBy("doc_id").collect() == [
+        (1, 1, 400), (2, 1, 400), (3, 3, 400)]
