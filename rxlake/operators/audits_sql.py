@@ -1,5 +1,7 @@
 """Check SQL (DuckDB dialect) for the bronze and catalogue audits."""
 
+from rxlake.operators.cleaning_sql import CLEANING_FUNNEL_BY_RESOURCE_SQL
+from rxlake.operators.ingest_sql import API_RUN_COVERAGE_SQL
 from rxlake.schema import BRONZE_RECORD_COLUMNS
 
 _REC = ", ".join(BRONZE_RECORD_COLUMNS)
@@ -54,3 +56,18 @@ SELECT c.resource_id, c.year_month,
   changed_at, latest_written_at
 FROM c LEFT JOIN w ON c.resource_id = w.resource_id
 WHERE latest_written_at IS NULL OR changed_at > latest_written_at"""
+
+MONTHLY_RELEASE_ALARMS_SQL = f"""WITH latest AS (
+  SELECT resource_id, run_id FROM api_replies GROUP BY resource_id, run_id
+  QUALIFY row_number() OVER (PARTITION BY resource_id ORDER BY min(requested_at) DESC, run_id DESC) = 1
+),
+alarms AS (
+  SELECT DISTINCT resource_id, reason AS alarm, CAST(NULL AS BIGINT) AS n FROM ({RESOURCES_TO_FETCH_SQL})
+  UNION ALL
+  SELECT latest.resource_id, 'incomplete_run', missing FROM latest JOIN ({API_RUN_COVERAGE_SQL}) USING (run_id) WHERE NOT complete
+  UNION ALL
+  SELECT resource_id, 'stale_files', count(*) FROM ({STALE_BRONZE_BATCHES_SQL}) GROUP BY ALL
+  UNION ALL
+  SELECT resource_id, 'no_valid_rows', rows_loaded FROM ({CLEANING_FUNNEL_BY_RESOURCE_SQL}) WHERE rows_ready = 0
+)
+SELECT * FROM alarms WHERE regexp_full_match(resource_id, 'EPD_[0-9]{{6}}')"""

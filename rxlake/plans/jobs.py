@@ -227,6 +227,13 @@ def resources_to_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      bronze(spark, tables_dir))
 
 
+def monthly_release_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Releases that need attention after a monthly run, and why."""
+    return audits.release_alarms(
+        resources_to_fetch(spark, tables_dir), replies(spark, tables_dir), api_run_coverage(spark, tables_dir),
+        stale_bronze_batches(spark, tables_dir), cleaning_funnel_by_resource(spark, tables_dir))
+
+
 # Analyses of silver ------------------------------------------------------------
 
 def _on_silver(fn, stored: bool = False):

@@ -152,7 +152,11 @@ def write_folders(records: DataFrame, root: str, work: str) -> list[str]:
     failure before that changes nothing. Returns the releases written.
     """
     records.repartition("resource_id").write.partitionBy("resource_id").parquet(work)
-    stored = records.sparkSession.read.schema(records.schema).parquet(work)
+    return replace_folders(records.sparkSession.read.schema(records.schema).parquet(work), root)
+
+
+def replace_folders(stored: DataFrame, root: str) -> list[str]:
+    """Replace the plain folder of each release that ``stored``, a stored table, holds; returns these releases."""
     releases_held = [row[0] for row in stored.select("resource_id").distinct().orderBy("resource_id").collect()]
     for release in releases_held:
         stored.where(F.col("resource_id") == release).drop("resource_id").write.mode("overwrite").parquet(f"{root}/{release}")
