@@ -6,8 +6,8 @@
    each is paired with the bucket's centre if their signatures agree well enough. The
    centre is the bucket's least id, or a lesser centre like it. This keeps the number of pairs in proportion to the documents,
    however large a bucket of like documents is.
-3. Documents too far from the centre are compared by signature with all others in the
-   bucket. Those like many others become further centres, those like few are paired
+3. Documents too far from a centre are compared by signature with all others in the
+   centre's buckets, once for all of these. Those like many others become further centres, those like few are paired
    with each of them.
 4. Pairs are confirmed on their full sets.
 5. Two documents may be alike although neither is alike enough to their centre. The
@@ -190,12 +190,12 @@ def _pairer(floor: float, alike: float):
     near, linked = (k * (share * 255 / 256 + 1 / 256) for share in (floor, alike))
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs that lead to every link between two blocks of one bucket.
+        """Pairs that lead to every link between two blocks around one centre.
 
         A document with many likely links becomes a centre: links between documents
         near it that have links left follow from its pairs with them. All other likely
         links are pairs. Least ids come first, so that the same documents become centres
-        in many buckets.
+        in many blocks.
         """
         for batch in batches:
             centres, members = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -240,11 +240,10 @@ def _candidates(leads: DataFrame, percent: int) -> DataFrame:
 
     def rated_pairs(docs: DataFrame, least: float) -> DataFrame:
         """Each document with each centre of its buckets, once, and whether they are near."""
-        pairs = (keys_of(docs).join(centres, "bucket").where("member <> centre")
-                 .groupBy("centre", "member").agg(F.collect_list("bucket").alias("buckets")))
+        pairs = keys_of(docs).join(centres, "bucket").where("member <> centre").select("centre", "member").distinct()
         near = agreement("centre_signature", "member_signature") >= least
         return pairs.join(of("centre"), "centre").join(of("member"), "member").select(
-            "centre", "member", "buckets", "member_signature", near.alias("near"))
+            "centre", "member", "member_signature", near.alias("near"))
 
     # The buckets of one large group of like documents have different least ids. A bucket
     # takes over the least centre that its own is like, so that most of them share one.
@@ -255,13 +254,12 @@ def _candidates(leads: DataFrame, percent: int) -> DataFrame:
                      "centres")
     rated = stored(rated_pairs(leads, floor), "rated")
 
-    rest = rated.select(F.explode("buckets").alias("bucket"), "member", "member_signature", "near")
-    sizes = rest.groupBy("bucket").agg(F.count("*").alias("n"), F.count_if(~F.col("near")).alias("n_far")).where(
+    sizes = rated.groupBy("centre").agg(F.count("*").alias("n"), F.count_if(~F.col("near")).alias("n_far")).where(
         "n > 1 and n_far > 0")
-    rest = stored(rest.join(sizes, "bucket"), "far-from-centres")
+    rest = stored(rated.join(sizes, "centre"), "far-from-centres")
     document = F.struct("member", "member_signature")
-    further = (_blocks(rest.where("not near"), ["bucket"], "n_far", SIGNATURE_BLOCK, document, "far")
-               .join(_blocks(rest, ["bucket"], "n", SIGNATURE_BLOCK, document, "others"), "bucket")
+    further = (_blocks(rest.where("not near"), ["centre"], "n_far", SIGNATURE_BLOCK, document, "far")
+               .join(_blocks(rest, ["centre"], "n", SIGNATURE_BLOCK, document, "others"), "centre")
                .select("far", "others").mapInArrow(_pairer(floor, alike), "centre long, member long"))
     return rated.where("near").select("centre", "member").unionByName(further.where("centre <> member")).distinct()
 
