@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import json
 import sys
+from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -28,6 +30,9 @@ from rxlake.schema import API_FIELDS
 # so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Text of reply bodies that a worker decodes at once.
+PART_CHARACTERS = 1 << 20
+
 # How a field arrived in a record.
 NUMBER, STRING, NULL, ABSENT = "number", "string", "null", "absent"
 
@@ -110,14 +115,27 @@ def decode_body(body: str | None, fields: tuple[str, ...] | None = API_FIELDS) -
     return {"total": total, "records": out}
 
 
+def _small_parts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Reply bodies in parts of about ``PART_CHARACTERS``.
+
+    Decoded records take many times the memory of their text, so a worker holds those of
+    one part at a time.
+    """
+    for bodies in batches:
+        part = [end // PART_CHARACTERS for end in accumulate(len(b or "") for b in bodies)]
+        for _, few in bodies.groupby(part):
+            yield few
+
+
 @F.pandas_udf(PAGE_TYPE)
-def decode_page(bodies: pd.Series) -> pd.DataFrame:
+def decode_page(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     """Decode reply bodies into (total, records); records is NULL when absent."""
-    decoded = [decode_body(b) for b in bodies]
-    return pd.DataFrame({
-        "total": [None if d is None else d["total"] for d in decoded],
-        "records": [None if d is None else d["records"] for d in decoded],
-    })
+    for bodies in _small_parts(batches):
+        decoded = [decode_body(b) for b in bodies]
+        yield pd.DataFrame({
+            "total": [None if d is None else d["total"] for d in decoded],
+            "records": [None if d is None else d["records"] for d in decoded],
+        })
 
 
 _FIELD_TYPE = T.StructType([T.StructField("name", T.StringType()), T.StructField("value", T.StringType())])
@@ -126,7 +144,7 @@ OPEN_PAGE_TYPE = T.StructType([T.StructField("records", T.ArrayType(_OPEN_RECORD
 
 
 @F.pandas_udf(OPEN_PAGE_TYPE)
-def decode_open_page(bodies: pd.Series) -> pd.DataFrame:
+def decode_open_page(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     """Decode reply bodies into records that keep every field with a value, whatever its name."""
     def records(body: str | None) -> list[dict] | None:
         held = (_result(body) or {}).get("records")
@@ -136,7 +154,8 @@ def decode_open_page(bodies: pd.Series) -> pd.DataFrame:
                  "fields": [{"name": k, "value": _text(v)} for k, v in r.items() if v is not None]}
                 for r in held if isinstance(r, dict)]
 
-    return pd.DataFrame({"records": [records(body) for body in bodies]})
+    for bodies in _small_parts(batches):
+        yield pd.DataFrame({"records": [records(body) for body in bodies]})
 
 
 def is_page(replies: DataFrame) -> Column:

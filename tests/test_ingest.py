@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 
+import pandas as pd
 import pytest
 
 from compare import assert_matches_sql, data_dir
@@ -132,3 +133,16 @@ def test_gap_pairing_across_blocks(spark):
                                  "run_id bigint, pos bigint, _kind int")
     got = sorted(tuple(r) for r in ingest.pair_bounds(starts, ends, block=5).collect())
     assert got == [(1, 3, 4), (1, 9, 31), (1, 40, 40), (2, 1, 25)]
+
+
+@pytest.mark.parametrize("decode", [api.decode_page, api.decode_open_page])
+def test_replies_are_decoded_in_small_parts(decode):
+    # Made-up replies: long ones, one without a body and one that is no JSON.
+    def body(i):
+        return json.dumps({"result": {"total": i, "records": [{"_id": i, "BNF_CODE": "x" * 400_000}]}})
+
+    bodies = [body(i) for i in range(8)] + [None, "no JSON"]
+    parts = list(decode.func(iter([pd.Series(bodies, dtype=object)])))
+    assert max(len(part) for part in parts) <= 4
+    records = [found for part in parts for found in part["records"]]
+    assert [found and found[0]["record_id"] for found in records] == [*range(8), None, None]
