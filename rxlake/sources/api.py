@@ -30,8 +30,9 @@ from rxlake.schema import API_FIELDS
 # so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Text of reply bodies that a worker decodes at once.
+# Text of reply bodies that a worker decodes at once, and that it is sent at once.
 PART_CHARACTERS = 1 << 20
+BATCH_BYTES = 4 << 20
 
 # How a field arrived in a record.
 NUMBER, STRING, NULL, ABSENT = "number", "string", "null", "absent"
@@ -127,6 +128,12 @@ def _small_parts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             yield few
 
 
+def _once(decode):
+    """A decoder that Spark doesn't run again to test its result: it repeats only deterministic functions."""
+    return decode.asNondeterministic()
+
+
+@_once
 @F.pandas_udf(PAGE_TYPE)
 def decode_page(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     """Decode reply bodies into (total, records); records is NULL when absent."""
@@ -143,6 +150,7 @@ _OPEN_RECORD_TYPE = T.StructType([T.StructField("record_id", T.LongType()), T.St
 OPEN_PAGE_TYPE = T.StructType([T.StructField("records", T.ArrayType(_OPEN_RECORD_TYPE))])
 
 
+@_once
 @F.pandas_udf(OPEN_PAGE_TYPE)
 def decode_open_page(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     """Decode reply bodies into records that keep every field with a value, whatever its name."""
@@ -167,6 +175,15 @@ def ok(replies: DataFrame) -> Column:
     return F.col("http_status") == 200
 
 
+def _short_batches(replies: DataFrame) -> DataFrame:
+    """``replies``, after setting the size of the session's Arrow batches to ``BATCH_BYTES``.
+
+    A Python worker holds a whole batch, by default 64 MB of replies.
+    """
+    replies.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return replies
+
+
 def with_pages(replies: DataFrame, decode=decode_page) -> DataFrame:
     """The reply log with status-200 page bodies decoded into a ``page`` column.
 
@@ -177,7 +194,7 @@ def with_pages(replies: DataFrame, decode=decode_page) -> DataFrame:
     if "page" in replies.columns:
         return replies
     cond = is_page(replies) & ok(replies)
-    return replies.select(
+    return _short_batches(replies).select(
         "request_id", "run_id", "resource_id", "req_offset", "req_limit", "include_total",
         "requested_at", "http_status",
         F.when(F.col("include_total"), F.col("body")).alias("body"),
@@ -186,8 +203,7 @@ def with_pages(replies: DataFrame, decode=decode_page) -> DataFrame:
 
 def decoded_pages(replies: DataFrame) -> DataFrame:
     """Status-200 page replies whose body carries a records array, decoded."""
-    return with_pages(replies).where(is_page(replies) & ok(replies)
-                                     & F.col("page.records").isNotNull()).select(
+    return with_pages(replies.where(is_page(replies) & ok(replies))).where(F.col("page.records").isNotNull()).select(
         "request_id", "run_id", "resource_id", "req_offset", "req_limit", "requested_at", "page")
 
 

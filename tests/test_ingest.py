@@ -3,6 +3,7 @@ import json
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_matches_sql, data_dir
 from rxlake.operators import cleaning, ingest
@@ -146,3 +147,22 @@ def test_replies_are_decoded_in_small_parts(decode):
     assert max(len(part) for part in parts) <= 4
     records = [found for part in parts for found in part["records"]]
     assert [found and found[0]["record_id"] for found in records] == [*range(8), None, None]
+
+
+@pytest.mark.parametrize("decode", [api.decode_page, api.decode_open_page])
+def test_replies_are_decoded_once(spark, decode):
+    pages = api.counted_pages(api.with_pages(_log(spark, [(0, [1, 2], 200)], total=2), decode))
+    plan = pages._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(f"{decode.func.__name__}(") == 1
+
+
+def test_workers_get_few_long_replies_at_once(spark):
+    @F.pandas_udf("records long")
+    def together(bodies: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame({"records": [len(bodies)] * len(bodies)})
+
+    # Made-up bodies of 100,000 characters.
+    replies = _log(spark, [(0, [1], 200)], total=1).where("not include_total or include_total is null")
+    many = replies.limit(1).crossJoin(spark.range(400).coalesce(1)).withColumn("body", F.repeat(F.lit("x"), 100_000))
+    most = api.with_pages(many, together).agg(F.max("page.records")).first()[0]
+    assert 0 < most <= 100
