@@ -126,3 +126,17 @@ def test_results_do_not_depend_on_partitioning(spark):
                      rows_of_spark(cleaning.bronze_to_silver(b, at=RUN_AT)))
     assert tuple(cleaning.cleaning_funnel(shuffled).first()) == \
         tuple(cleaning.cleaning_funnel(b).first())
+
+
+def test_a_task_groups_no_more_records_than_fit_in_memory(spark):
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, "1g")
+        cleaning.distinct_records(spark.range(1)).collect()
+        assert int(spark.conf.get(name)) == 32 << 20
+        spark.conf.set(name, "1m")
+        cleaning.distinct_records(spark.range(1)).collect()
+        assert spark.conf.get(name) == "1m"
+    finally:
+        spark.conf.set(name, before)
