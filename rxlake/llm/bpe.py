@@ -6,7 +6,7 @@ joins them with the merge table and contracts the leftmost pair of lowest rank i
 each word, until no word has a pair left. Decoding joins tokens with their bytes and
 aggregates these in order.
 
-Both run on distinct words only. A batch is cut into words at its spaces, each distinct
+Both run on distinct words only. A batch is cut into words at its spaces and marks, each distinct
 word is looked up in a bounded memory or contracted by the query, and the batch's ids
 are put together from these. No rows are shuffled.
 """
@@ -14,6 +14,7 @@ are put together from these. No rows are shuffled.
 from __future__ import annotations
 
 import base64
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -35,6 +36,9 @@ LONG_WORD = 300  # bytes from which a word is contracted in fewer, dearer rounds
 BATCH_BYTES = 1_000_000  # text encoded at a time
 BATCH_TOKENS = 300_000  # ids decoded at a time
 
+_LETTER = np.array([chr(i).isascii() and chr(i).isalpha() for i in range(256)])
+_MARK = np.array([chr(i) in string.punctuation and chr(i) != "'" for i in range(256)])
+
 # A merge is kept as one number, rank and then position, so the least of a word is its
 # leftmost pair of lowest rank. A round applies the last round's merges and finds new
 # ones; words without one drop out.
@@ -111,7 +115,7 @@ class Codec:
         # Latin-1 keeps each byte as one character.
         self._load("vocabulary", token=list(ranks.values()), piece=[t.decode("latin-1") for t in ranks])
         self.opens_word = np.zeros(max(ranks.values()) + 1, dtype=bool)
-        self.opens_word[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
+        self.opens_word[[rank for token, rank in ranks.items() if token[0] == 32 or _MARK[token[0]]]] = True
         self.encoded = Translations(np.int32, MEMORY_WORDS)
         self.decoded = Translations(np.uint8, MEMORY_WORDS)
 
@@ -189,16 +193,21 @@ class Codec:
 
 
 def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Where words begin: at each text's first byte, and at a space beside a character that isn't white space.
+    """Where words begin: at each text's first byte, at a space beside a character that isn't white space,
+    at a mark after an ASCII letter, and at an ASCII letter after a single newline.
 
     There the split pattern begins a match too, since a space goes with what follows
-    it. A byte of several that may encode white space counts as white space.
+    it. A byte of several that may encode white space counts as white space. An apostrophe
+    is no mark, as a pattern may keep it with the letters before it.
     """
     sure_before = (data > 32) & (data < 127)
     sure_after = sure_before | (data > 127) & ~np.isin(data, [0xC2, 0xE1, 0xE2, 0xE3])
+    letter = _LETTER[data]
     opens = data == 32
     opens[1:-1] &= sure_before[:-2] | sure_after[2:]
     opens[-1:] &= sure_before[-2:-1].any()
+    opens[1:] |= letter[:-1] & _MARK[data[1:]]
+    opens[2:] |= sure_before[:-2] & (data[1:-1] == 10) & letter[2:]
     opens[bounds[:-1][bounds[:-1] < len(data)]] = True
     return np.flatnonzero(opens)
 
@@ -220,7 +229,8 @@ def encode(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: st
 
     ``rank_path`` is a byte-level rank file, read by the calling process. ``pattern``
     cuts a text into pieces that are encoded separately; it must keep a single space
-    with what follows it. NULL and empty texts have no ids. Rows are independent, so
+    with what follows it, and cut between a letter and a mark other than an apostrophe, and
+    between a newline and a letter. NULL and empty texts have no ids. Rows are independent, so
     NULL and repeated ids are kept. A piece takes as many rounds as it has different merges.
     """
     rank_file = _read(rank_path)

@@ -51,8 +51,8 @@ class Translations:
     """What runs of values stand for, remembered by the runs' hashes.
 
     Flat arrays take about a tenth of the memory of a dictionary of byte strings. With
-    over ``most`` runs, the memory starts anew. Runs count as equal if their 64-bit
-    hashes are.
+    over ``most`` runs, those met in one call only are forgotten. Runs count as equal if
+    their 64-bit hashes are.
     """
 
     def __init__(self, kind: type, most: int):
@@ -61,9 +61,24 @@ class Translations:
 
     def clear(self) -> None:
         self.hashes = np.zeros(0, dtype=U64)
-        self.begins = self.lengths = np.zeros(0, dtype=np.int64)
+        self.begins = self.lengths = self.calls = np.zeros(0, dtype=np.int64)
         self.results = np.zeros(0, dtype=self.kind)
 
+    def _joined(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Results of the runs remembered at ``place`` in a row, and where each one's begin, plus the end."""
+        lengths = self.lengths[place]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        return self.results[np.repeat(self.begins[place] - ends[:-1], lengths) + np.arange(ends[-1])], ends
+
+    def _forget(self) -> None:
+        """Keep only runs that several calls met, or none if these are over half of what fits."""
+        kept = np.flatnonzero(self.calls > 1)
+        if 2 * len(kept) > self.most:
+            return self.clear()
+        self.results, ends = self._joined(kept)
+        self.hashes, self.begins, self.lengths = self.hashes[kept], ends[:-1], self.lengths[kept]
+        self.calls = np.ones(len(kept), dtype=np.int64)
+
     def _add(self, hashes: np.ndarray, results: list[bytes]) -> None:
         lengths = np.array([len(r) for r in results], dtype=np.int64) // self.kind.itemsize
         begins = len(self.results) + np.cumsum(lengths) - lengths
@@ -71,6 +86,7 @@ class Translations:
         at = np.searchsorted(self.hashes, hashes)
         self.hashes = np.insert(self.hashes, at, hashes)
         self.begins, self.lengths = np.insert(self.begins, at, begins), np.insert(self.lengths, at, lengths)
+        self.calls = np.insert(self.calls, at, 0)
 
     def translate(self, values: np.ndarray, starts: np.ndarray, bounds: np.ndarray,
                   learn: Callable[[list[bytes]], list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
@@ -79,18 +95,17 @@ class Translations:
         ``learn`` translates new runs, each given once.
         """
         if len(self.hashes) > self.most:
-            self.clear()
+            self._forget()
         hashes, first, order = np.unique(run_hashes(values, starts), return_index=True, return_inverse=True)
         new = np.flatnonzero(~np.isin(hashes, self.hashes, assume_unique=True))
         if len(new):
             packed, size = values.tobytes(), values.itemsize
             begins, ends = starts[first[new]], np.append(starts[1:], len(values))[first[new]]
             self._add(hashes[new], learn([packed[a:b] for a, b in zip((size * begins).tolist(), (size * ends).tolist())]))
-        place = np.searchsorted(self.hashes, hashes)[order]
-        lengths = self.lengths[place]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        at = np.repeat(self.begins[place] - ends[:-1], lengths) + np.arange(ends[-1])
-        return self.results[at], ends[np.searchsorted(starts, bounds)]
+        place = np.searchsorted(self.hashes, hashes)
+        self.calls[place] += 1
+        results, ends = self._joined(place[order])
+        return results, ends[np.searchsorted(starts, bounds)]
 
 
 def find_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

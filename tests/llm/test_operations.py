@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rxlake.functions.components import connected_components
 from rxlake.llm import bpe, exact_dups, lattice, mixing, near_dups, packed_ids, pii, quality, sharding, token_totals
 from rxlake.llm.store import stored
-from rxlake.llm.word_hashes import shingle_sets
+from rxlake.llm.word_hashes import Translations, shingle_sets
 from rxlake.session import new_work_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, size long, spans string"
@@ -290,6 +290,33 @@ def test_long_runs_of_letters_match_the_library():
             assert codec.encode([word.encode()])[0].tolist() == library.encode_ordinary(word)
 
 
+def test_words_are_contracted_once_whatever_marks_follow():
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken"
+    with open(path, "rb") as file:
+        codec = bpe.Codec(file.read(), bpe.GPT_SPLIT)
+    library = tiktoken.Encoding("made", pat_str=bpe.GPT_SPLIT, mergeable_ranks=codec.ranks, special_tokens={})
+    contract, seen = codec._contract, []
+    codec._contract = lambda words, *query: seen.extend(words) or contract(words, *query)
+    # Made-up words.
+    texts = ["a qzxvkwj b", "a qzxvkwj, b", "a qzxvkwj.\nQzxvkwj's\n\nend", "a qzxvkwj%%%", "qzxvkwj's \n b\n"]
+    encoded = [codec.encode([text.encode()]) for text in texts]
+    assert [ids.tolist() for ids, _ in encoded] == [library.encode_ordinary(text) for text in texts]
+    assert seen.count(b" qzxvkwj") == 1
+    assert [codec.decode(*found)[0].tobytes().decode() for found in encoded] == texts
+
+
+def test_a_full_memory_keeps_runs_that_several_calls_met():
+    memory, learned = Translations(np.uint8, 4), []
+
+    def translate(text: bytes) -> bytes:
+        data = np.frombuffer(text, dtype=np.uint8)
+        learn = lambda runs: learned.extend(runs) or [run.upper() * 2 for run in runs]
+        return memory.translate(data, np.arange(len(data)), np.array([0, len(data)]), learn)[0].tobytes()
+
+    assert [translate(text) for text in (b"ab", b"acdef", b"ag")] == [b"AABB", b"AACCDDEEFF", b"AAGG"]
+    assert learned.count(b"a") == 1 and len(memory.hashes) == 2
+
+
 def test_near_duplicates_with_ids_repeated_hundreds_of_times(spark):
     # Made-up texts: two that differ in one word, and one of its own.
     other = " ".join(LONG[:150] + ["changed"] + LONG[151:])
