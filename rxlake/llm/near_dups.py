@@ -4,8 +4,9 @@
    many universal hash minima. Texts with equal sets are represented by one.
 2. Minima are cut into bands. Documents that agree in a band share a bucket, and
    each is paired with the bucket's centre if their signatures agree well enough. The
-   centre is the bucket's least id, or a lesser centre like it. This keeps the number of pairs in proportion to the documents,
-   however large a bucket of like documents is.
+   centre is the document that meets most others in all its buckets, as the original of many
+   edited copies does, or such a centre of another bucket that is like it. This keeps the
+   number of pairs in proportion to the documents, however large a bucket of like documents is.
 3. Documents too far from a centre are compared by signature with all others in the
    centre's buckets, once for all of these. Those like many others become further centres, those like few are paired
    with each of them.
@@ -233,26 +234,33 @@ def _candidates(leads: DataFrame, percent: int) -> DataFrame:
     # Documents that are linked to each other and near a centre are both compared around
     # it. Estimates of linked documents stay within 0.15 of the threshold.
     floor, alike = percent / 100 - 0.2, percent / 100 - 0.15
-    keys_of = lambda docs: docs.select(F.col("doc_id").alias("member"), F.explode("bands").alias("bucket"))
-    centres = (keys_of(leads).groupBy("bucket").agg(F.min("member").alias("centre"), F.count("*").alias("n"))
-               .where("n > 1").select("bucket", "centre"))
     of = lambda name: leads.select(F.col("doc_id").alias(name), F.col("signature").alias(f"{name}_signature"))
 
+    # Documents that share a bucket with others, and how many they meet in all their buckets.
+    keys = leads.select(F.col("doc_id").alias("member"), F.explode("bands").alias("bucket"))
+    sizes = keys.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    meetings = stored(keys.join(sizes, "bucket").groupBy("member").agg(
+        F.sum("n").alias("n_met"), F.collect_list("bucket").alias("buckets")), "meetings")
+    first = lambda document: F.min_by(document, F.struct(-F.col("n_met"), document))
+    buckets_of = lambda docs: docs.select("member", "n_met", F.explode("buckets").alias("bucket"))
+    centres = buckets_of(meetings).groupBy("bucket").agg(first("member").alias("centre"))
+
     def rated_pairs(docs: DataFrame, least: float) -> DataFrame:
         """Each document with each centre of its buckets, once, and whether they are near."""
-        pairs = keys_of(docs).join(centres, "bucket").where("member <> centre").select("centre", "member").distinct()
+        pairs = buckets_of(docs).join(centres, "bucket").where("member <> centre").select("centre", "member").distinct()
         near = agreement("centre_signature", "member_signature") >= least
         return pairs.join(of("centre"), "centre").join(of("member"), "member").select(
             "centre", "member", "member_signature", near.alias("near"))
 
-    # The buckets of one large group of like documents have different least ids. A bucket
-    # takes over the least centre that its own is like, so that most of them share one.
-    leading = leads.join(centres.select(F.col("centre").alias("doc_id")), "doc_id", "left_semi")
-    closer = (rated_pairs(leading, percent / 100)
-              .where("near").groupBy("member").agg(F.min("centre").alias("closer")).withColumnRenamed("member", "centre"))
+    # The buckets of one large group of like documents can have different centres. A bucket
+    # takes over the first centre that its own is like, so that most of them share one.
+    met = meetings.select(F.col("member").alias("centre"), "n_met")
+    leading = meetings.join(centres.select(F.col("centre").alias("member")), "member", "left_semi")
+    closer = (rated_pairs(leading, percent / 100).where("near").join(met, "centre")
+              .groupBy("member").agg(first("centre").alias("closer")).withColumnRenamed("member", "centre"))
     centres = stored(centres.join(closer, "centre", "left").select("bucket", F.coalesce("closer", "centre").alias("centre")),
                      "centres")
-    rated = stored(rated_pairs(leads, floor), "rated")
+    rated = stored(rated_pairs(meetings, floor), "rated")
 
     sizes = rated.groupBy("centre").agg(F.count("*").alias("n"), F.count_if(~F.col("near")).alias("n_far")).where(
         "n > 1 and n_far > 0")

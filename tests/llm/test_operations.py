@@ -72,6 +72,23 @@ def test_near_duplicates_join_what_the_centre_does_not(spark):
     assert {i: v[1] for i, v in found.items()} == {i: g for i, (_, g) in plain.near_duplicates(rows, 2).items()}
 
 
+def test_near_duplicates_of_an_original_with_a_high_id_pair_mostly_with_it(spark):
+    # Made-up words. Each copy differs from the original in 8 places, and so from other copies in about 16.
+    rng = random.Random(5)
+    original = [f"w{i}" for i in range(400)]
+    texts = []
+    for i in range(600):
+        words = list(original)
+        for place in rng.sample(range(400), 8):
+            words[place] = f"x{i}-{place}"
+        texts.append(" ".join(words))
+    rows = [*enumerate(texts), (len(texts), " ".join(original))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sketches = docs.mapInArrow(near_dups._sketcher(5), near_dups.SKETCH)
+    pairs = near_dups._candidates(near_dups.stored(sketches.select("doc_id", "bands", "signature"), "leads"), 80)
+    assert pairs.count() < 2 * len(rows)
+
+
 def test_near_duplicates_in_a_family_with_common_words(spark):
     # All documents draw on one pool of words, so buckets hold many that are not alike. The last ones come in like pairs.
     draw = random.Random(3)
