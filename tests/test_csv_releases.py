@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, data_dir, duck, rows_of_spark
 from rxlake.operators.audits_sql import MONTHLY_RELEASE_ALARMS_SQL
 from rxlake.plans import jobs
+from rxlake.sources import csv_releases
 from rxlake.sources.csv_releases import load_csv_releases, stored_records
 
 
@@ -43,6 +44,17 @@ def test_csv_files_are_stored_as_they_are_and_misfits_set_aside(spark, scratch):
     assert stored_records(spark, root, ["EPD_202502"]).count() == 1
 
 
+def test_each_release_is_written_from_its_own_records_only(spark, scratch, monkeypatch):
+    for month in (1, 2, 3):
+        write(f"{scratch}/published", f"EPD_20250{month}.csv", f"YEAR_MONTH,ITEMS\n20250{month},{month}\n")
+    read = []
+    replace = csv_releases.replace_folders
+    monkeypatch.setattr(csv_releases, "replace_folders", lambda rows, root: read.extend(rows.inputFiles()) or replace(rows, root))
+    stored, _ = load_csv_releases(spark, f"{scratch}/published/*.csv", f"{scratch}/bronze")
+    assert stored == ["EPD_202501", "EPD_202502", "EPD_202503"]
+    assert {file.split("/")[-2] for file in read} == {f"resource_id={release}" for release in stored}
+
+
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 def test_alarms_equal_those_of_the_sql(spark, sf):
     found = rows_of_spark(jobs.monthly_release_alarms(spark, data_dir(sf)))
